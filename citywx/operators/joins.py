@@ -1,0 +1,23 @@
+"""Join helpers that broadcast only sides of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bounds under which a dimension is shipped to every task.  Station
+# lists, community lists and one-row-per-day weather stay far below them;
+# anything larger is left to the planner (sort-merge join, with adaptive
+# skew handling) instead of being broadcast.
+DIMENSION_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    The check stops reading after ``max_rows + 1`` rows, so it is cheap for a
+    small side and bounded for a large one.  Callers pass dimensions that are
+    scans or staged tables, so the check does not recompute an aggregate.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
