@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from citywx.operators import (
     approx, deltas, enrich, ingest, master, messages, models, quality, reports, submissions, trends, views,
 )
+from citywx.plans import refresh
 from citywx.plans.inputs import CityData
-from citywx.schemas import CITY, DAILY_WEATHER_SCHEMA, FLAGS, REPORT_FIRST_YEAR, REPORT_LAST_YEAR
+from citywx.schemas import CITY, DAILY_WEATHER_SCHEMA, MESSAGE_SCHEMA, REPORT_FIRST_YEAR, REPORT_LAST_YEAR
 from citywx.session import new_run_folder
-from citywx.sources import delimited, store
+from citywx.sources import archive, delimited, store
+from citywx.sources.tables import read_table_stream
 from citywx.sources.topic import publish_reports
+from citywx.streaming import report_stream
 
 HOT_COMMUNITY = "NORTH POINT GATE"
 YEARS = (REPORT_FIRST_YEAR, REPORT_LAST_YEAR)
@@ -207,6 +210,83 @@ def current_type_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return deltas.current_type_weather(base, type_weather_deltas(spark, data_dir))
 
 
+def refresh_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute all five views from the raw tables into a fresh warehouse."""
+    return refresh.refresh_all_views(spark, data_dir, new_run_folder(spark, "warehouse"))
+
+
+# ----------------------------------------------------------------------------
+# Archives
+# ----------------------------------------------------------------------------
+
+def _incident_archive(spark: SparkSession, data_dir: str) -> str:
+    d = CityData(spark, data_dir)
+    path = f"{d.run_folder}/incident_archive"
+    archive.export_incidents(d.incidents(), path)
+    return path
+
+
+def export_incident_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ingested incidents as a binary archive; returns its records
+    as stored (key, value)."""
+    path = _incident_archive(spark, data_dir)
+    return archive.read_sequence_file(spark, path).select(F.lit(1).alias("key"), "value")
+
+
+def import_incident_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ingested incidents to an archive and read it back."""
+    return archive.import_incidents(spark, _incident_archive(spark, data_dir))
+
+
+def _weather_archives(spark: SparkSession, data_dir: str) -> str:
+    stored = ingest_weather_lines(spark, data_dir)
+    years = sorted(r[0] for r in stored.select("file_year").distinct().collect())
+    folder = f"{new_run_folder(spark, 'archive')}/weather"
+    archive.export_observations(stored, folder, years)
+    return folder
+
+
+def export_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write observations as one archive per file year; returns the records
+    per file year as read back."""
+    folder = _weather_archives(spark, data_dir)
+    return archive.import_observations(spark, folder).groupBy("file_year").agg(
+        F.count(F.lit(1)).alias("records"))
+
+
+def import_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export observations per file year and read all years back."""
+    return archive.import_observations(spark, _weather_archives(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# The report stream
+# ----------------------------------------------------------------------------
+
+def _stream_reports(spark: SparkSession, data_dir: str) -> str:
+    """Consume the report topic table to the end under a fresh checkpoint;
+    returns the root holding the increments."""
+    root = new_run_folder(spark, "stream")
+    source = read_table_stream(spark, data_dir, "report_messages", MESSAGE_SCHEMA)
+    report_stream.run_report_stream(source, root, f"{root}/checkpoint")
+    return root
+
+
+def stream_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Community-year increments kept by the report stream."""
+    return report_stream.read_increments(spark, _stream_reports(spark, data_dir), "community_year")
+
+
+def stream_type_weather_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-weather increments kept by the report stream."""
+    return report_stream.read_increments(spark, _stream_reports(spark, data_dir), "type_weather")
+
+
+def report_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per hour of message time, decoded and rejected, from the stream."""
+    return report_stream.read_increments(spark, _stream_reports(spark, data_dir), "arrivals")
+
+
 # ----------------------------------------------------------------------------
 # Reports
 # ----------------------------------------------------------------------------
