@@ -128,16 +128,13 @@ def decode_records(values: DataFrame, fields) -> DataFrame:
     """Decode binary Thrift structs into typed columns (absent field: null)."""
     schema = T.StructType([T.StructField(name, _SPARK_TYPES[ttype]) for _, name, ttype in fields])
     names = [name for _, name, _ in fields]
-    int_cols = [name for _, name, ttype in fields if ttype in (T_I32, T_I64)]
     decode_one = _record_decoder(fields)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [decode_one(bytes(v)) for v in batch["value"]]
-            out = pd.DataFrame.from_records(rows, columns=names)
-            for c in int_cols:
-                out[c] = out[c].astype("Int64")
-            yield out
+            # Object columns keep 64-bit integers exact and absent fields null.
+            yield pd.DataFrame({n: pd.Series([r.get(n) for r in rows], dtype=object) for n in names})
 
     return values.mapInPandas(decode, schema)
 
