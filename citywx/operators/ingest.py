@@ -88,6 +88,12 @@ def classify_incidents(fields: DataFrame, city: str = CITY, state: str = STATE)
     )
 
 
+def with_outcome(classified: DataFrame) -> DataFrame:
+    """Add ``outcome``: 'kept' or 'rejected', for writing both in one pass."""
+    return classified.withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")))
+
+
 def kept_incidents(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The typed incident rows the ingest keeps."""
     return classified.filter(F.col("reason").isNull()).select(*INCIDENT_COLUMNS, *extra)

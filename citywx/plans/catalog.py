@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citywx.operators import (
     approx, deltas, enrich, ingest, master, messages, models, quality, reports, submissions, trends, views,
 )
+from citywx.plans import ingest as plan_ingest
 from citywx.plans import refresh
 from citywx.plans.inputs import CityData
 from citywx.schemas import CITY, DAILY_WEATHER_SCHEMA, MESSAGE_SCHEMA, REPORT_FIRST_YEAR, REPORT_LAST_YEAR
@@ -34,11 +35,7 @@ YEARS = (REPORT_FIRST_YEAR, REPORT_LAST_YEAR)
 def ingest_incident_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the incident extract, quarantine unparsable rows and persist the
     incident master table; returns the stored master."""
-    d = CityData(spark, data_dir)
-    classified = d.classified_incidents()
-    folder = d.run_folder
-    ingest.incident_rejects(classified).write.mode("errorifexists").parquet(f"{folder}/incident_rejects")
-    return store.stage(ingest.kept_incidents(classified), folder, "incidents")
+    return plan_ingest.ingest_incidents(CityData(spark, data_dir))[0]
 
 
 def incident_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +46,7 @@ def incident_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the weather lines, quarantine malformed ones and persist the
     observations partitioned by file year; returns the stored observations."""
-    d = CityData(spark, data_dir)
-    lines = d.raw("weather_lines")
-    folder = d.run_folder
-    ingest.weather_rejects(lines).write.mode("errorifexists").parquet(f"{folder}/weather_rejects")
-    stored = store.stage(ingest.ingest_weather(lines), folder, "observations", partition_by=["file_year"])
-    return stored.select(*ingest.OBSERVATION_COLUMNS)
+    return plan_ingest.ingest_weather(CityData(spark, data_dir))[0]
 
 
 def weather_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,9 +170,23 @@ def view_point_lookup(spark: SparkSession, data_dir: str, community: str = HOT_C
 # Report stream increments computed in batch, and the current views
 # ----------------------------------------------------------------------------
 
+def _decoded(d: CityData) -> DataFrame:
+    return messages.decode_reports(d.raw("report_messages"))
+
+
+def _current_community_year(d: CityData) -> DataFrame:
+    return deltas.current_community_year(views.community_year(d.incident_categories()),
+                                         deltas.community_year_deltas(_decoded(d)))
+
+
+def _current_type_weather(d: CityData) -> DataFrame:
+    return deltas.current_type_weather(views.type_weather(d.incident_weather()),
+                                       deltas.type_weather_deltas(_decoded(d)))
+
+
 def decode_report_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed report messages as typed reports, each message once."""
-    return messages.decode_reports(CityData(spark, data_dir).raw("report_messages"))
+    return _decoded(CityData(spark, data_dir))
 
 
 def report_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,24 +196,22 @@ def report_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_year_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Community-year increments from all decoded reports."""
-    return deltas.community_year_deltas(decode_report_messages(spark, data_dir))
+    return deltas.community_year_deltas(_decoded(CityData(spark, data_dir)))
 
 
 def type_weather_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-weather increments from all decoded reports."""
-    return deltas.type_weather_deltas(decode_report_messages(spark, data_dir))
+    return deltas.type_weather_deltas(_decoded(CityData(spark, data_dir)))
 
 
 def current_community_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch community-year view plus report increments."""
-    base = views.community_year(CityData(spark, data_dir).incident_categories())
-    return deltas.current_community_year(base, community_year_deltas(spark, data_dir))
+    return _current_community_year(CityData(spark, data_dir))
 
 
 def current_type_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch type-weather view plus report increments."""
-    base = views.type_weather(CityData(spark, data_dir).incident_weather())
-    return deltas.current_type_weather(base, type_weather_deltas(spark, data_dir))
+    return _current_type_weather(CityData(spark, data_dir))
 
 
 def refresh_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,28 +297,33 @@ def report_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_report(spark: SparkSession, data_dir: str, community: str = HOT_COMMUNITY) -> DataFrame:
     """One community's category counts for 2006-2016 from the current view."""
-    return reports.community_report(current_community_year(spark, data_dir), community, YEARS)
+    return reports.community_report(_current_community_year(CityData(spark, data_dir)), community, YEARS)
 
 
 def community_type_report(spark: SparkSession, data_dir: str, community: str = HOT_COMMUNITY,
                           form_type: str = "THEFT") -> DataFrame:
     """One community's count of one category for 2006-2016."""
-    return reports.community_type_report(current_community_year(spark, data_dir), community, form_type, YEARS)
+    return reports.community_type_report(_current_community_year(CityData(spark, data_dir)), community,
+                                         form_type, YEARS)
 
 
 def type_weather_report(spark: SparkSession, data_dir: str, form_type: str = "THEFT") -> DataFrame:
     """Weather on one type's incident days next to the city average, as text."""
     d = CityData(spark, data_dir)
-    return reports.type_weather_report(current_type_weather(spark, data_dir),
-                                       views.city_baseline(d.daily_weather), form_type)
+    return reports.type_weather_report(_current_type_weather(d), views.city_baseline(d.daily_weather), form_type)
 
 
 def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged report request dispatched to its report: kind and rows returned."""
+    """Every logged report request dispatched to its report: kind and rows returned.
+
+    The current views are staged first: every request joins to them, so
+    their size is checked on stored data and they are computed once.
+    """
     d = CityData(spark, data_dir)
-    return reports.answer_requests(
-        d.raw("report_requests"), current_community_year(spark, data_dir),
-        current_type_weather(spark, data_dir), views.city_baseline(d.daily_weather), YEARS)
+    cy = d.stage("current_community_year", lambda: _current_community_year(d))
+    tw = d.stage("current_type_weather", lambda: _current_type_weather(d))
+    baseline = d.stage("city_baseline", lambda: views.city_baseline(d.daily_weather))
+    return reports.answer_requests(d.raw("report_requests"), cy, tw, baseline, YEARS)
 
 
 # ----------------------------------------------------------------------------

@@ -8,8 +8,6 @@ side, so its size is checked on stored data instead of a recomputed plan.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from citywx.operators import enrich, ingest
@@ -25,6 +23,7 @@ class CityData:
         self.spark = spark
         self.data_dir = data_dir
         self._run_folder = run_folder
+        self._staged: dict[str, DataFrame] = {}
 
     @property
     def run_folder(self) -> str:
@@ -32,6 +31,12 @@ class CityData:
             self._run_folder = new_run_folder(self.spark, "jobs")
         return self._run_folder
 
+    def stage(self, name: str, build) -> DataFrame:
+        """Write ``build()`` once per run folder under ``name`` and return it read back."""
+        if name not in self._staged:
+            self._staged[name] = stage(build(), self.run_folder, name)
+        return self._staged[name]
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -55,11 +60,10 @@ class CityData:
 
     # Derived tables ---------------------------------------------------------
 
-    @cached_property
+    @property
     def daily_weather(self) -> DataFrame:
         """Daily city weather, staged in the run folder."""
-        return stage(enrich.build_daily_weather(self.observations(), self.stations()),
-                     self.run_folder, "daily_weather")
+        return self.stage("daily_weather", lambda: enrich.build_daily_weather(self.observations(), self.stations()))
 
     def incident_categories(self) -> DataFrame:
         return enrich.incident_categories(self.incidents(), self.communities())

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citywx.operators import enrich, ingest, views
+from citywx.operators import enrich, views
 from citywx.plans.inputs import CityData
+from citywx.plans.ingest import ingest_incidents, ingest_weather
 from citywx.schemas import CITY
 from citywx.sources import store
 from citywx.streaming.report_stream import reset_increments
@@ -37,13 +38,8 @@ def refresh_all_views(spark: SparkSession, data_dir: str, root: str, city: str =
     run = f"{root.rstrip('/')}/runs/{store.new_version()}"
     d = CityData(spark, data_dir, run_folder=run)
 
-    classified = d.classified_incidents()
-    ingest.incident_rejects(classified).write.mode("errorifexists").parquet(f"{run}/incident_rejects")
-    incidents = store.stage(ingest.kept_incidents(classified), run, "incidents")
-
-    lines = d.raw("weather_lines")
-    ingest.weather_rejects(lines).write.mode("errorifexists").parquet(f"{run}/weather_rejects")
-    observations = store.stage(ingest.ingest_weather(lines), run, "observations", partition_by=["file_year"])
+    incidents, _ = ingest_incidents(d)
+    observations, _ = ingest_weather(d)
 
     daily = store.stage(enrich.build_daily_weather(observations, d.stations()), run, "daily_weather")
     categories = store.stage(enrich.incident_categories(incidents, d.communities()), run, "incident_categories")

@@ -33,11 +33,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return f"{data_root}/sf0.001"
-
-
-def rows_of(df, ndigits=6):
-    """Rows as sorted tuples with doubles rounded, for order-free comparison."""
-    out = []
-    for r in df.collect():
-        out.append(tuple(round(v, ndigits) if isinstance(v, float) else v for v in r))
-    return sorted(out, key=repr)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows_of
+from rowcompare import rows_of
 from citywx.schemas import INCIDENT_SCHEMA, OBSERVATION_SCHEMA
 from citywx.sources import archive
 

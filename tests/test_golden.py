@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from rowcompare import rows_of
 from fixture_files import MESSAGES, write_fixture
 from citywx.operators import deltas, enrich, ingest, messages, reports, views
 from citywx.sources import files

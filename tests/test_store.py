@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from rowcompare import rows_of
 from citywx.plans.refresh import current_views, refresh_all_views
 from citywx.sources import store
 from citywx.sources.tables import read_table

@@ -10,7 +10,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from rowcompare import rows_of
 from citywx.operators import deltas, messages
 from citywx.schemas import MESSAGE_SCHEMA
 from citywx.sources.tables import read_table
