@@ -286,6 +286,11 @@ def stream_type_weather_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_stream.read_increments(spark, _stream_reports(spark, data_dir), "type_weather")
 
 
+def stream_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages the report stream quarantined, with the reason."""
+    return report_stream.read_increments(spark, _stream_reports(spark, data_dir), "rejects")
+
+
 def report_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per hour of message time, decoded and rejected, from the stream."""
     return report_stream.read_increments(spark, _stream_reports(spark, data_dir), "arrivals")
