@@ -9,11 +9,13 @@ the master unchanged.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citywx.functions.parse import to_wall_clock
 from citywx.operators.ingest import INCIDENT_COLUMNS
+from citywx.sources import store
 
 MASTER_COLUMNS = INCIDENT_COLUMNS + ("updated_on",)
 
@@ -48,3 +50,16 @@ def upsert(master: DataFrame | None, updates: DataFrame) -> DataFrame:
     if master is not None:
         combined = master.select(*MASTER_COLUMNS).unionByName(combined)
     return latest_versions(combined)
+
+
+MASTER_VIEW = "incident_master"
+
+
+def merge_into_master(spark, root: str, updates: DataFrame) -> str:
+    """Upsert ``updates`` into the stored master below ``root``; returns the
+    new version.  The first merge creates the master."""
+    try:
+        current = store.read_view(spark, root, MASTER_VIEW)
+    except AnalysisException:
+        current = None
+    return store.publish_view(upsert(current, updates), root, MASTER_VIEW, ["id"])

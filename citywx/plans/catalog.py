@@ -77,13 +77,12 @@ def observations_of_file_year(spark: SparkSession, data_dir: str, file_year: int
 
 
 def upsert_incident_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the extract into a versioned incident master holding the
-    current version of each id; returns the stored master."""
+    """Merge the extract into a stored incident master holding the current
+    version of each id; returns the master as stored after the merge."""
     d = CityData(spark, data_dir)
-    updates = master.versioned_incidents(d.incidents(extra=("updated_on",)))
-    folder = d.run_folder
-    merged = store.stage(master.upsert(None, updates), folder, "incident_master_v1")
-    return merged
+    root = new_run_folder(spark, "master")
+    master.merge_into_master(spark, root, master.versioned_incidents(d.incidents(extra=("updated_on",))))
+    return store.read_view(spark, root, master.MASTER_VIEW)
 
 
 # ----------------------------------------------------------------------------
