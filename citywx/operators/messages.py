@@ -54,8 +54,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset): redeliveries are identical copies."""
-    return messages.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset).
+
+    A redelivery is an identical copy of the message row, so a distinct
+    over the message columns keeps one per identity; unlike keeping the
+    first value per key, it runs as a hash aggregate combined in each task.
+    """
+    cols = [c for c in ("partition", "offset", "value", "timestamp") if c in messages.columns]
+    return messages.select(*cols).distinct()
 
 
 REPORT_COLUMNS = ("month", "day", "year", "hour", "primary_type", "community", "temperature", *FLAGS, "clear")
