@@ -81,8 +81,8 @@ def upsert_incident_master(spark: SparkSession, data_dir: str) -> DataFrame:
     version of each id; returns the master as stored after the merge."""
     d = CityData(spark, data_dir)
     root = new_run_folder(spark, "master")
-    master.merge_into_master(spark, root, master.versioned_incidents(d.incidents(extra=("updated_on",))))
-    return store.read_view(spark, root, master.MASTER_VIEW)
+    version = master.merge_into_master(spark, root, master.versioned_incidents(d.incidents(extra=("updated_on",))))
+    return store.read_view_version(spark, root, master.MASTER_VIEW, version)
 
 
 # ----------------------------------------------------------------------------
@@ -124,8 +124,8 @@ def stage_delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
     root = new_run_folder(spark, "warehouse")
-    store.publish_view(df, root, name, keys)
-    return store.read_view(spark, root, name)
+    version = store.publish_view(df, root, name, keys)
+    return store.read_view_version(spark, root, name, version)
 
 
 def publish_community_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,6 +324,7 @@ def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     their size is checked on stored data and they are computed once.
     """
     d = CityData(spark, data_dir)
+    d.stage_incidents()
     cy = d.stage("current_community_year", lambda: _current_community_year(d))
     tw = d.stage("current_type_weather", lambda: _current_type_weather(d))
     baseline = d.stage("city_baseline", lambda: views.city_baseline(d.daily_weather))

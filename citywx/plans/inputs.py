@@ -43,9 +43,20 @@ class CityData:
     # Typed inputs -----------------------------------------------------------
 
     def incidents(self, extra: tuple[str, ...] = ()) -> DataFrame:
-        """Ingested incidents (every kept row, repeats included)."""
+        """Ingested incidents (every kept row, repeats included).
+
+        Parsed from the raw extract, or read from the staged copy once
+        ``stage_incidents`` has run and no extra raw fields are asked for.
+        """
+        if not extra and "incidents" in self._staged:
+            return self._staged["incidents"]
         return ingest.ingest_incidents(self.raw("incident_records"), extra)
 
+    def stage_incidents(self) -> DataFrame:
+        """Parse the extract once and keep the typed incidents for this run;
+        worth it when a job derives several results from the incidents."""
+        return self.stage("incidents", lambda: ingest.ingest_incidents(self.raw("incident_records")))
+
     def classified_incidents(self, extra: tuple[str, ...] = ()) -> DataFrame:
         return ingest.classify_incidents(ingest.incident_fields(self.raw("incident_records"), extra))
 

@@ -31,8 +31,11 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 
 def build_session(master: str | None = None, app_name: str = "citywx",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    ``extra`` holds further settings (event log, memory, ...).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -41,6 +44,8 @@ def build_session(master: str | None = None, app_name: str = "citywx",
     builder = builder.config("spark.ui.enabled", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_settings(spark)
     return spark

@@ -36,6 +36,11 @@ def publish_view(df: DataFrame, root: str, name: str, keys: list[str]) -> str:
     return version
 
 
+def read_view_version(spark: SparkSession, root: str, name: str, version: str) -> DataFrame:
+    """One given version of view ``name``."""
+    return spark.read.parquet(f"{view_path(root, name)}/version={version}")
+
+
 def read_view(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest published version of view ``name``."""
     all_versions = spark.read.parquet(view_path(root, name))
