@@ -13,6 +13,7 @@ COLUMNS = ("id bigint, date date, hour int, primary_type string, description str
 
 
 def _row(id_, ptype, updated):
+    """An incident row made up for the test."""
     return (id_, dt.date(2015, 3, 8), 2, ptype, "X", "Chicago", "IL", 25, 41.9, -87.6, updated)
 
 
