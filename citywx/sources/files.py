@@ -32,18 +32,26 @@ def read_incident_csv(spark: SparkSession, path: str, multi_line: bool = True) -
         .option("multiLine", multi_line)
         .option("nullValue", _NO_NULL_MARKER)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
         .csv(path)
     )
 
 
 def write_incident_csv(df: DataFrame, path: str) -> None:
-    """Write rows in the extract's layout as Excel-dialect CSV with a header."""
+    """Write rows in the extract's layout as Excel-dialect CSV with a header.
+
+    Surrounding spaces are kept (the writer would trim them by default):
+    'THEFT ' and 'THEFT' are different incident types.
+    """
     (
         df.write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .mode("errorifexists")
         .csv(path)
     )
