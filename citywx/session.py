@@ -27,6 +27,23 @@ SESSION_SETTINGS = {
 }
 
 
+# Settings for a large cluster (tens of terabytes of raw input).  Shuffle
+# partitions start high and adaptive execution coalesces them to about
+# 256 MB each; skewed join partitions are split; the stream's
+# de-duplication state lives in RocksDB instead of executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
