@@ -27,12 +27,14 @@ SESSION_SETTINGS = {
 }
 
 
-# Settings for a large cluster (tens of terabytes of raw input).  Shuffle
-# partitions start high and adaptive execution coalesces them to about
-# 256 MB each; skewed join partitions are split; the stream's
-# de-duplication state lives in RocksDB instead of executor memory.
+# Settings for a large cluster (tens of terabytes of raw input).  Batch
+# shuffles start from a high partition count and adaptive execution
+# coalesces them to about 256 MB each; skewed join partitions are split.
+# Stateful streaming does not coalesce: its state has one store per shuffle
+# partition, fixed when a query first starts, so the plain shuffle partition
+# count stays moderate; the stream's de-duplication state lives in RocksDB.
 CLUSTER_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.shuffle.partitions": "512",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",

@@ -93,12 +93,16 @@ class IncrementWriter:
 
 def start_report_stream(messages_stream: DataFrame, root: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None,
-                        dedup_delay: str | None = None) -> StreamingQuery:
+                        dedup_delay: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start consuming ``messages_stream`` (value, partition, offset, timestamp).
 
     With ``available_now`` the query processes what is available and stops;
     otherwise it runs on ``processing_time`` triggers until stopped.
+    ``state_partitions`` sets the number of de-duplication state partitions
+    for a new checkpoint (a restarted query keeps the number it began with).
     """
+    if state_partitions:
+        messages_stream.sparkSession.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     src = messages_stream.select("partition", "offset", "value", "timestamp")
     if dedup_delay:
         unique = src.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
