@@ -37,3 +37,12 @@ def shortest_double_text(c: Column) -> Column:
     plain = F.regexp_replace(
         F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
     return F.when(s.contains("E"), plain).otherwise(s)
+
+
+def display_key(name: Column, year: Column) -> Column:
+    """'NAME-YEAR' label of a community-year row, for display only.
+
+    Views keep name and year as separate key columns; a null part gives a
+    null label.
+    """
+    return F.concat(name, F.lit("-"), year.cast("string"))

@@ -48,11 +48,18 @@ def _missing(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def classify_incidents(fields: DataFrame, city: str = CITY, state: str = STATE) -> DataFrame:
+def _degrees(c: Column, truncate: bool) -> Column:
+    return c.cast("long").cast("double") if truncate else c
+
+
+def classify_incidents(fields: DataFrame, city: str = CITY, state: str = STATE,
+                       truncate_coordinates: bool = False) -> DataFrame:
     """Type the incident fields and add ``reason`` (null for a kept row).
 
     Reasons, first that applies: 'incomplete' (community area, latitude or
     longitude null or empty), 'bad_id', 'bad_timestamp', 'bad_number'.
+    Coordinates stay full doubles unless ``truncate_coordinates`` asks for
+    whole degrees (truncated toward zero), as some downstream tools expect.
     """
     ts = to_wall_clock(F.col("occurred_at"))
     typed = fields.select(
@@ -80,8 +87,8 @@ def classify_incidents(fields: DataFrame, city: str = CITY, state: str = STATE)
         F.lit(city).alias("city"),
         F.lit(state).alias("state"),
         F.col("_code").alias("community_code"),
-        F.col("_lat").alias("latitude"),
-        F.col("_lon").alias("longitude"),
+        _degrees(F.col("_lat"), truncate_coordinates).alias("latitude"),
+        _degrees(F.col("_lon"), truncate_coordinates).alias("longitude"),
         F.col("id").alias("raw_id"),
         reason.alias("reason"),
         *extra,

@@ -81,3 +81,19 @@ def test_station_lines(spark):
         (None, "AB ", "SHORT"),
         (725300, "ORX", "Chicago Ridge Arpt"),
     ]
+
+
+def test_coordinates_truncate_only_on_request(spark):
+    raw = _incident(spark, [("1", "03/08/2015 02:30:00 AM", "THEFT", "25", "41.98", "-87.65")])
+    full = ingest.kept_incidents(ingest.classify_incidents(ingest.incident_fields(raw))).first()
+    whole = ingest.kept_incidents(
+        ingest.classify_incidents(ingest.incident_fields(raw), truncate_coordinates=True)).first()
+    assert (full["latitude"], full["longitude"]) == (41.98, -87.65)
+    assert (whole["latitude"], whole["longitude"]) == (41.0, -87.0)
+
+
+def test_display_key(spark):
+    from pyspark.sql import functions as F
+    from citywx.functions.text import display_key
+    df = spark.createDataFrame([("LOOP", 2015), (None, 2016), ("UPTOWN", None)], "c string, y int")
+    assert [r[0] for r in df.select(display_key(F.col("c"), F.col("y"))).collect()] == ["LOOP-2015", None, None]
