@@ -179,10 +179,16 @@ def request_report_rows(requests: DataFrame, community_view: DataFrame, type_vie
 
 
 def answer_requests(requests: DataFrame, community_view: DataFrame, type_view: DataFrame,
-                    baseline: DataFrame, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
+                    baseline: DataFrame, years: tuple[int, int] = REPORT_YEARS,
+                    report_rows: DataFrame | None = None) -> DataFrame:
     """One row per request: request_id, kind and the number of report rows
-    it returned (0 for an invalid request, reported as kind 'error')."""
-    rows = request_report_rows(requests, community_view, type_view, baseline, years)
+    it returned (0 for an invalid request, reported as kind 'error').
+
+    ``report_rows`` are the rows already produced for the requests (for
+    example as stored for delivery); they are built here when not given.
+    """
+    rows = report_rows if report_rows is not None else request_report_rows(
+        requests, community_view, type_view, baseline, years)
     per_request = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows"))
     return (
         classify_requests(requests).select("request_id", "kind")

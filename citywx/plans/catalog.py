@@ -328,7 +328,10 @@ def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     cy = d.stage("current_community_year", lambda: _current_community_year(d))
     tw = d.stage("current_type_weather", lambda: _current_type_weather(d))
     baseline = d.stage("city_baseline", lambda: views.city_baseline(d.daily_weather))
-    return reports.answer_requests(d.raw("report_requests"), cy, tw, baseline, YEARS)
+    requests = d.raw("report_requests")
+    # Every request's report rows, stored for delivery to the requesters.
+    delivered = d.stage("report_rows", lambda: reports.request_report_rows(requests, cy, tw, baseline, YEARS))
+    return reports.answer_requests(requests, cy, tw, baseline, YEARS, report_rows=delivered)
 
 
 # ----------------------------------------------------------------------------
@@ -343,9 +346,13 @@ def validate_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submit_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted forms as comma-joined report messages, published to a text
-    topic sink in a run folder; returns (post_id, value)."""
+    topic sink in a run folder, with rejected posts and their reasons stored
+    for their senders; returns (post_id, value)."""
     d = CityData(spark, data_dir)
-    validated = submissions.validate_posts(d.raw("form_posts"))
+    validated = d.stage("validated_posts", lambda: submissions.validate_posts(d.raw("form_posts")))
+    # Rejected posts go back to their senders with the reason.
+    validated.filter(~F.col("accepted")).select("post_id", "reject_reason").write.mode("errorifexists").parquet(
+        f"{d.run_folder}/rejected_posts")
     out = store.stage(submissions.report_messages_of_posts(validated), d.run_folder, "submitted")
     publish_reports(out, "text", {"path": f"{d.run_folder}/topic"})
     return out
