@@ -324,7 +324,6 @@ def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     their size is checked on stored data and they are computed once.
     """
     d = CityData(spark, data_dir)
-    d.stage_incidents()
     cy = d.stage("current_community_year", lambda: _current_community_year(d))
     tw = d.stage("current_type_weather", lambda: _current_type_weather(d))
     baseline = d.stage("city_baseline", lambda: views.city_baseline(d.daily_weather))
