@@ -16,7 +16,6 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 # month/day/four-digit year hour:minute:second AM|PM, leading zeros optional.
 TIMESTAMP_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} (AM|PM)$"
-TIMESTAMP_PATTERN = "M/d/yyyy h:m:s a"
 
 
 def is_integer_text(c: Column, allow_spaces: bool = False) -> Column:
@@ -46,13 +45,31 @@ def to_truncated_long(c: Column) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double").try_cast("long"))
 
 
+def _wall_clock_parts(c: Column) -> tuple[Column, ...]:
+    """(year, month, day, hour 0-23, minute, second) of validated text."""
+    parts = F.split(c, "[/ :]")
+    hour12 = F.get(parts, 3).cast("int")
+    hour = F.when((hour12 >= 1) & (hour12 <= 12),
+                  hour12 % 12 + F.when(F.get(parts, 6) == "PM", 12).otherwise(0))
+    second = F.get(parts, 5).cast("int")
+    return (F.get(parts, 2).cast("int"), F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"),
+            hour, F.get(parts, 4).cast("int"), F.when(second < 60, second))
+
+
 def to_wall_clock(c: Column) -> Column:
-    """'MM/dd/yyyy hh:mm:ss AM' text to a timestamp of that wall-clock time.
+    """'MM/dd/yyyy hh:mm:ss AM' text to the wall-clock time it names.
 
-    The session runs in UTC, so no daylight-saving gap moves the hour.  Text
-    of another shape, or naming no real date or time, gives null.
+    The result has no time zone (TIMESTAMP_NTZ), so its date and hour never
+    depend on the session's zone and no daylight-saving gap moves the hour
+    (02:30 AM stays hour 2).  Text of another shape, or naming no real date
+    or time, gives null.
     """
-    return F.when(c.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(c, F.lit(TIMESTAMP_PATTERN)))
+    return F.when(c.rlike(TIMESTAMP_TEXT), F.try_make_timestamp_ntz(*_wall_clock_parts(c)))
+
+
+def to_utc_instant(c: Column) -> Column:
+    """'MM/dd/yyyy hh:mm:ss AM' text to the instant of that wall-clock time in UTC."""
+    return F.when(c.rlike(TIMESTAMP_TEXT), F.try_make_timestamp(*_wall_clock_parts(c), F.lit("UTC")))
 
 
 def fixed_width(line: Column, start: int, end: int) -> Column:

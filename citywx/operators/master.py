@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citywx.functions.parse import to_wall_clock
+from citywx.functions.parse import to_utc_instant
 from citywx.operators.ingest import INCIDENT_COLUMNS
 from citywx.sources import store
 
@@ -23,7 +23,7 @@ MASTER_COLUMNS = INCIDENT_COLUMNS + ("updated_on",)
 def versioned_incidents(incidents_with_updated: DataFrame) -> DataFrame:
     """Ingested incidents with updated_on parsed; unparsable ones left out."""
     return (
-        incidents_with_updated.withColumn("updated_on", to_wall_clock(F.col("updated_on")))
+        incidents_with_updated.withColumn("updated_on", to_utc_instant(F.col("updated_on")))
         .filter(F.col("updated_on").isNotNull())
         .select(*MASTER_COLUMNS)
     )

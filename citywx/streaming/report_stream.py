@@ -26,7 +26,7 @@ redeliveries are known to arrive within that delay.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,9 +50,14 @@ def increments_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/increments/{table}"
 
 
+def utc_hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding an instant, whatever the session's zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def hourly_arrivals(classified: DataFrame) -> DataFrame:
     """Messages per UTC hour of message time, split by decode outcome."""
-    return classified.groupBy(F.date_trunc("hour", "timestamp").alias("window_start")).agg(
+    return classified.groupBy(utc_hour_start(F.col("timestamp")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("long").alias("accepted"),
         F.sum(F.when(F.col("reason").isNull(), 0).otherwise(1)).cast("long").alias("rejected"),
