@@ -45,31 +45,32 @@ def to_truncated_long(c: Column) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double").try_cast("long"))
 
 
-def _wall_clock_parts(c: Column) -> tuple[Column, ...]:
-    """(year, month, day, hour 0-23, minute, second) of validated text."""
-    parts = F.split(c, "[/ :]")
-    hour12 = F.get(parts, 3).cast("int")
-    hour = F.when((hour12 >= 1) & (hour12 <= 12),
-                  hour12 % 12 + F.when(F.get(parts, 6) == "PM", 12).otherwise(0))
-    second = F.get(parts, 5).cast("int")
-    return (F.get(parts, 2).cast("int"), F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"),
-            hour, F.get(parts, 4).cast("int"), F.when(second < 60, second))
+# The text's wall-clock time read as UTC: the zone is appended to the text,
+# so the parse does not depend on the session's zone.
+_UTC_SUFFIX = " +0000"
+_UTC_PATTERN = "M/d/yyyy h:m:s a Z"
 
 
 def to_wall_clock(c: Column) -> Column:
-    """'MM/dd/yyyy hh:mm:ss AM' text to the wall-clock time it names.
+    """'MM/dd/yyyy hh:mm:ss AM' text to the instant of that wall-clock time in UTC.
 
-    The result has no time zone (TIMESTAMP_NTZ), so its date and hour never
-    depend on the session's zone and no daylight-saving gap moves the hour
-    (02:30 AM stays hour 2).  Text of another shape, or naming no real date
-    or time, gives null.
+    Reading the wall clock as UTC means no daylight-saving gap moves it
+    (02:30 AM stays hour 2), whatever the session's zone.  Take its calendar
+    day and hour with ``utc_date`` and ``utc_hour``.  Text of another shape,
+    or naming no real date or time, gives null.
     """
-    return F.when(c.rlike(TIMESTAMP_TEXT), F.try_make_timestamp_ntz(*_wall_clock_parts(c)))
+    return F.when(c.rlike(TIMESTAMP_TEXT),
+                  F.try_to_timestamp(F.concat(c, F.lit(_UTC_SUFFIX)), F.lit(_UTC_PATTERN)))
 
 
-def to_utc_instant(c: Column) -> Column:
-    """'MM/dd/yyyy hh:mm:ss AM' text to the instant of that wall-clock time in UTC."""
-    return F.when(c.rlike(TIMESTAMP_TEXT), F.try_make_timestamp(*_wall_clock_parts(c), F.lit("UTC")))
+def utc_date(ts: Column) -> Column:
+    """Calendar day of an instant in UTC, independent of the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Hour (0-23) of an instant in UTC, independent of the session's zone."""
+    return F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int")
 
 
 def fixed_width(line: Column, start: int, end: int) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citywx.functions.parse import (
-    fixed_width, flag_at, to_double, to_int, to_truncated_long, to_wall_clock, yyyymmdd_to_date,
+    fixed_width, flag_at, to_double, to_int, to_truncated_long, to_wall_clock, utc_date, utc_hour,
+    yyyymmdd_to_date,
 )
 from citywx.schemas import (
     CITY, FLAGS, INCIDENT_POSITIONS, MEASURE_MISSING, STATE, TEMPERATURE_MISSING,
@@ -80,8 +81,8 @@ def classify_incidents(fields: DataFrame, city: str = CITY, state: str = STATE,
     extra = [c for c in fields.columns if c in EXTRA_INCIDENT_POSITIONS]
     return typed.select(
         F.col("_id").alias("id"),
-        F.to_date("_ts").alias("date"),
-        F.hour("_ts").alias("hour"),
+        utc_date(F.col("_ts")).alias("date"),
+        utc_hour(F.col("_ts")).alias("hour"),
         "primary_type",
         "description",
         F.lit(city).alias("city"),

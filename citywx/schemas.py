@@ -121,3 +121,22 @@ MESSAGE_SCHEMA = T.StructType([
 REPORT_FIELDS = (
     "month", "day", "year", "hour", "primary_type", "community", "temperature",
 ) + FLAGS + ("clear",)
+
+
+# Stored raw tables: every column as delivered.
+RAW_TABLE_SCHEMAS = {
+    "incident_records": INCIDENT_RECORD_SCHEMA,
+    "weather_lines": WEATHER_LINE_SCHEMA,
+    "station_lines": T.StructType([T.StructField("line", T.StringType())]),
+    "community_names": T.StructType([
+        T.StructField("community", T.StringType()), T.StructField("code", T.IntegerType())]),
+    "form_posts": T.StructType(
+        [T.StructField("post_id", T.LongType()), T.StructField("posted_at", T.TimestampType())]
+        + [T.StructField(c, T.StringType()) for c in (
+            "month", "day", "year", "hour", "crime_type", "community", "temperature") + FLAGS]
+    ),
+    "report_messages": MESSAGE_SCHEMA,
+    "report_requests": T.StructType([
+        T.StructField("request_id", T.LongType()), T.StructField("requested_at", T.TimestampType()),
+        T.StructField("community", T.StringType()), T.StructField("crime_type", T.StringType())]),
+}

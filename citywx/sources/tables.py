@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from citywx.schemas import RAW_TABLE_SCHEMAS
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the input table ``name`` stored under ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read the input table ``name`` stored under ``data_dir``.
+
+    Raw tables are read under their fixed schemas (never inferred); other
+    tables under the schema stored in their files.
+    """
+    schema = RAW_TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,

@@ -101,7 +101,7 @@ def test_display_key(spark):
 
 def test_wall_clock_does_not_depend_on_the_session_zone(spark):
     from pyspark.sql import functions as F
-    from citywx.functions.parse import to_utc_instant, to_wall_clock
+    from citywx.functions.parse import to_wall_clock, utc_date, utc_hour
     from citywx.streaming.report_stream import utc_hour_start
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
@@ -109,11 +109,11 @@ def test_wall_clock_does_not_depend_on_the_session_zone(spark):
         df = spark.createDataFrame([("03/08/2015 02:30:00 AM",), ("12/31/2016 12:59:59 PM",), ("1/1/2016 12:00:00 AM",),
                                     ("02/29/2015 01:00:00 AM",), ("01/01/2016 13:00:00 PM",), ("01/01/2016 01:00:60 AM",)],
                                    "t string")
-        got = [(r[0], r[1]) for r in df.select(F.hour(to_wall_clock(F.col("t"))),
-                                               F.to_date(to_wall_clock(F.col("t")))).collect()]
+        got = [(r[0], r[1]) for r in df.select(utc_hour(to_wall_clock(F.col("t"))),
+                                               utc_date(to_wall_clock(F.col("t")))).collect()]
         assert [h for h, _ in got] == [2, 12, 0, None, None, None]
         assert got[0][1] == dt.date(2015, 3, 8)
-        secs = df.select(F.unix_seconds(to_utc_instant(F.col("t")))).first()[0]
+        secs = df.select(F.unix_seconds(to_wall_clock(F.col("t")))).first()[0]
         assert secs == 1425781800
         hours = spark.createDataFrame([(1425781800 + 1234,)], "s long").select(
             F.unix_seconds(utc_hour_start(F.timestamp_seconds("s")))).first()[0]
