@@ -14,15 +14,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC wall-clock time (incident times carry no
-# zone and must not shift across daylight-saving gaps) and adaptive
-# execution so shuffles are coalesced and skewed joins split at run time.
+# Settings every job expects: a UTC session (timestamps shown in UTC) and
+# adaptive execution so shuffles are coalesced and skewed joins split at
+# run time.  Parsing and hourly windows do not depend on the session zone.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
