@@ -62,4 +62,6 @@ def merge_into_master(spark, root: str, updates: DataFrame) -> str:
         current = store.read_view(spark, root, MASTER_VIEW)
     except AnalysisException:
         current = None
-    return store.publish_view(upsert(current, updates), root, MASTER_VIEW, ["id"])
+    # The merge is already partitioned by id; sorting inside those partitions
+    # keeps lookups by id selective without a second shuffle.
+    return store.publish_view(upsert(current, updates), root, MASTER_VIEW, ["id"], global_order=False)

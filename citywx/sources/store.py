@@ -25,14 +25,17 @@ def view_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/views/{name}"
 
 
-def publish_view(df: DataFrame, root: str, name: str, keys: list[str]) -> str:
-    """Write ``df`` as the newest version of view ``name``, ordered by ``keys``."""
+def publish_view(df: DataFrame, root: str, name: str, keys: list[str], global_order: bool = True) -> str:
+    """Write ``df`` as the newest version of view ``name``, ordered by ``keys``.
+
+    ``global_order`` range-partitions the rows so files cover disjoint key
+    ranges (best for small aggregate views read by key).  Without it each
+    file is sorted by the keys within the partitioning ``df`` already has,
+    which avoids another shuffle for large tables such as the incident master.
+    """
     version = new_version()
-    (
-        df.orderBy(*keys)
-        .write.mode("errorifexists")
-        .parquet(f"{view_path(root, name)}/version={version}")
-    )
+    ordered = df.orderBy(*keys) if global_order else df.sortWithinPartitions(*keys)
+    ordered.write.mode("errorifexists").parquet(f"{view_path(root, name)}/version={version}")
     return version
 
 
