@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citywx.operators.joins import bounded_broadcast
 from citywx.schemas import FLAGS
 
 
@@ -139,3 +140,42 @@ def type_weather_comparison(type_view: DataFrame, baseline: DataFrame) -> DataFr
         "primary_type", "incidents", "mean_temp", "pct_clear", "pct_rain", "pct_snow", "pct_fog",
         (F.col("pct_rain") / F.col("_base_rain")).alias("rain_ratio"),
     )
+
+
+def community_weather_sensitivity(categories: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per community: incidents per day on rainy, snowy and dry days (neither
+    rain nor snow), and the rainy and snowy rates over the dry rate.
+
+    Day counts come from the daily weather (one row per day, read once as
+    three numbers); incidents of days without weather are not counted.
+    """
+    dry = (F.col("rain") == 0) & (F.col("snow") == 0)
+    days = daily.agg(
+        F.sum("rain").cast("long").alias("rain_days"),
+        F.sum("snow").cast("long").alias("snow_days"),
+        F.sum(dry.cast("int")).cast("long").alias("dry_days"),
+    ).first()
+    rain_days, snow_days, dry_days = (days[0] or 0, days[1] or 0, days[2] or 0) if days else (0, 0, 0)
+    dw = bounded_broadcast(daily.select("date", "rain", "snow"))
+    counts = categories.select("community", "date").join(dw, "date", "inner").groupBy("community").agg(
+        F.sum("rain").cast("long").alias("incidents_rain"),
+        F.sum("snow").cast("long").alias("incidents_snow"),
+        F.sum(dry.cast("int")).cast("long").alias("incidents_dry"),
+    )
+
+    def per_day(incidents: str, n: int):
+        return F.col(incidents) / F.lit(n) if n > 0 else F.lit(None).cast("double")
+
+    out = counts.select(
+        "community",
+        F.lit(rain_days).cast("long").alias("rain_days"), "incidents_rain",
+        per_day("incidents_rain", rain_days).alias("per_day_rain"),
+        F.lit(snow_days).cast("long").alias("snow_days"), "incidents_snow",
+        per_day("incidents_snow", snow_days).alias("per_day_snow"),
+        F.lit(dry_days).cast("long").alias("dry_days"), "incidents_dry",
+        per_day("incidents_dry", dry_days).alias("per_day_dry"),
+    )
+    def over_dry(rate: str):
+        return F.when(F.col("per_day_dry") != 0, F.col(rate) / F.col("per_day_dry"))
+
+    return out.withColumn("rain_ratio", over_dry("per_day_rain")).withColumn("snow_ratio", over_dry("per_day_snow"))

@@ -463,6 +463,12 @@ def weather_condition_incident_rates(spark: SparkSession, data_dir: str) -> Data
     return trends.weather_condition_rates(trends.daily_incident_weather(d.incidents(), d.daily_weather))
 
 
+def community_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community: incidents per day on rainy, snowy and dry days."""
+    d = CityData(spark, data_dir)
+    return trends.community_weather_sensitivity(d.incident_categories(), d.daily_weather)
+
+
 def approx_distinct_blocks_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct blocks per raw type."""
     return approx.approx_distinct_blocks_per_type(CityData(spark, data_dir).incidents(extra=("block",)))
