@@ -55,8 +55,8 @@ def refresh_all_views(spark: SparkSession, data_dir: str, root: str, city: str =
     }
     counts = []
     for name, df in outputs.items():
-        store.publish_view(df, root, name, VIEW_KEYS[name])
-        counts.append((name, store.read_view(spark, root, name).count()))
+        version = store.publish_view(df, root, name, VIEW_KEYS[name])
+        counts.append((name, store.read_view_version(spark, root, name, version).count()))
     if reset_stream_increments:
         reset_increments(spark, root)
     return spark.createDataFrame(counts, "view string, rows bigint")
