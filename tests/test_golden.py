@@ -144,3 +144,15 @@ def test_weather_file_reader_drops_headers_and_reads_gz(city, spark):
     assert obs.count() == 7
     assert obs.filter(F.col("file_year") == 2015).count() == 5
     assert obs.filter(F.col("station") == 725430).count() == 1
+
+
+def test_unknown_community_gives_zero_rows_and_null_mean_stays_null(city, spark):
+    cy = views.community_year(city["categories"])
+    rows = reports.community_report(cy, "NOWHERE").collect()
+    assert len(rows) == 11 and all(sum(r[1:]) == 0 for r in rows)
+    # A type known only from reports has no batch mean temperature.
+    tv = spark.createDataFrame([("OTHER", 1, None, 0, 0, 1, 0, 0, 0, 0)],
+                               "primary_type string, count bigint, mean_temp double, fog bigint, rain bigint, "
+                               "snow bigint, hail bigint, thunder bigint, tornado bigint, clear bigint")
+    got = reports.type_weather_report(tv, views.city_baseline(city["daily"]), "OTHER").collect()
+    assert got[0]["label"] == "Other Weather" and got[0]["mean_temp"] is None and got[0]["pct_snow"] == "100.00%"
