@@ -233,7 +233,7 @@ def export_incident_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ingested incidents as a binary archive; returns its records
     as stored (key, value)."""
     path = _incident_archive(spark, data_dir)
-    return archive.read_sequence_file(spark, path).select(F.lit(1).alias("key"), "value")
+    return archive.read_sequence_file(spark, path, with_keys=True)
 
 
 def import_incident_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,10 +84,13 @@ def write_sequence_file(values: DataFrame, path: str) -> None:
     values.rdd.map(lambda r: (1, bytearray(r[0]))).saveAsSequenceFile(path)
 
 
-def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
-    """Values of SequenceFiles of IntWritable keys and BytesWritable values."""
+def read_sequence_file(spark: SparkSession, path: str, with_keys: bool = False) -> DataFrame:
+    """Values (and, on request, keys) of SequenceFiles of IntWritable keys
+    and BytesWritable values."""
     rdd = spark.sparkContext.sequenceFile(
         path, "org.apache.hadoop.io.IntWritable", "org.apache.hadoop.io.BytesWritable")
+    if with_keys:
+        return spark.createDataFrame(rdd.map(lambda kv: (kv[0], bytes(kv[1]))), "key int, value binary")
     return spark.createDataFrame(rdd.map(lambda kv: (bytes(kv[1]),)), "value binary")
 
 

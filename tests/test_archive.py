@@ -53,3 +53,16 @@ def test_encoding_matches_a_hand_written_record(spark):
     assert got == expected
     back = archive.decode_records(archive.encode_records(df, fields), fields).first()
     assert tuple(back) == (5, "AB", 1.5, None)
+
+
+def test_archive_keys_are_constant_and_records_complete(spark, tmp_path):
+    df = spark.createDataFrame(INCIDENTS, INCIDENT_SCHEMA)
+    path = str(tmp_path / "keys")
+    archive.export_incidents(df, path)
+    stored = archive.read_sequence_file(spark, path, with_keys=True).collect()
+    assert [r["key"] for r in stored] == [1] * len(INCIDENTS)
+    with open(sorted((tmp_path / "keys").glob("part-*"))[0], "rb") as f:
+        header = f.read(120)
+    # An uncompressed SequenceFile of IntWritable keys and BytesWritable values.
+    assert header.startswith(b"SEQ\x06") and b"org.apache.hadoop.io.IntWritable" in header
+    assert b"org.apache.hadoop.io.BytesWritable" in header
