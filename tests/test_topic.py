@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from citywx.schemas import MESSAGE_SCHEMA
 from citywx.sources.tables import read_table
 from citywx.sources.topic import publish_reports, read_report_stream
