@@ -104,7 +104,9 @@ def start_report_stream(messages_stream: DataFrame, root: str, checkpoint: str,
     With ``available_now`` the query processes what is available and stops;
     otherwise it runs on ``processing_time`` triggers until stopped.
     ``state_partitions`` sets the number of de-duplication state partitions
-    for a new checkpoint (a restarted query keeps the number it began with).
+    for a new checkpoint (a restarted query keeps the number it began with);
+    it does so through the session's ``spark.sql.shuffle.partitions``, so set
+    it in a session dedicated to the stream.
     """
     if state_partitions:
         messages_stream.sparkSession.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
