@@ -65,3 +65,17 @@ def merge_into_master(spark, root: str, updates: DataFrame) -> str:
     # The merge is already partitioned by id; sorting inside those partitions
     # keeps lookups by id selective without a second shuffle.
     return store.publish_view(upsert(current, updates), root, MASTER_VIEW, ["id"], global_order=False)
+
+
+def version_history(versioned: DataFrame) -> DataFrame:
+    """Every distinct version of the ids that have more than one updated_on.
+
+    Exact repeats count once.  Both sides of the join are reduced by id
+    first (a partial aggregate), so an id with many copies cannot skew it.
+    """
+    rows = versioned.select(*MASTER_COLUMNS).distinct()
+    reissued = (
+        rows.groupBy("id").agg(F.countDistinct("updated_on").alias("versions"))
+        .filter(F.col("versions") > 1)
+    )
+    return rows.join(reissued, "id", "inner").select(*MASTER_COLUMNS, F.col("versions").cast("long"))

@@ -85,6 +85,13 @@ def upsert_incident_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_view_version(spark, root, master.MASTER_VIEW, version)
 
 
+def incident_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct version of incidents re-issued with another updated_on,
+    to audit what the master replaced."""
+    d = CityData(spark, data_dir)
+    return master.version_history(master.versioned_incidents(d.incidents(extra=("updated_on",))))
+
+
 # ----------------------------------------------------------------------------
 # Enrichment (staged inputs of the views)
 # ----------------------------------------------------------------------------
