@@ -26,22 +26,17 @@ SESSION_SETTINGS = {
 }
 
 
-# Settings for a large cluster (tens of terabytes of raw input).  Batch
-# shuffles start from a high partition count and adaptive execution
-# coalesces them to about 256 MB each; skewed join partitions are split.
-# Stateful streaming does not coalesce: its state has one store per shuffle
-# partition, fixed when a query first starts, so the plain shuffle partition
-# count stays moderate; the stream's de-duplication state lives in RocksDB.
+# Settings for a large cluster (tens of terabytes of raw input).  Shuffles
+# start from a high partition count and adaptive execution coalesces them
+# to about 256 MB each; skewed join partitions are split.
 CLUSTER_SETTINGS = {
-    "spark.sql.shuffle.partitions": "512",
+    "spark.sql.shuffle.partitions": "2048",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

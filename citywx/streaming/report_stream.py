@@ -1,14 +1,21 @@
 """The report stream: topic messages to stored increments of two views.
 
-Each message is identified by (partition, offset).  The stream drops
-redelivered messages with Spark's stateful de-duplication (checkpointed, so
-it survives restarts), then every micro-batch is handed to ``foreachBatch``,
-which decodes it once and appends, for that batch:
+Each message is identified by (partition, offset).  The query consumes the
+topic under a checkpoint and hands every micro-batch to ``foreachBatch``,
+which first drops redeliveries: copies inside the batch collapse in a
+``distinct`` (combined in each task before any shuffle, so one message
+delivered many times never piles up in one task), and messages already seen
+in earlier micro-batches are removed by an anti-join with the ledger of
+message ids those batches stored.  The ledger is read only within the
+batch's offset range of each topic partition, which Parquet statistics
+prune to the few files that can overlap.  The batch then decodes its new
+messages once and appends, for that batch:
 
 * community-year increments,
 * type-weather increments,
 * quarantined messages with their reject reason,
-* message counts per hour of message time (decoded and rejected).
+* message counts per hour of message time (decoded and rejected),
+* the ids of its new messages (the ledger).
 
 Every row written carries the micro-batch id and an attempt label.  If a
 micro-batch is executed again after a failure, it appends a second attempt
@@ -17,10 +24,9 @@ so a replay adds nothing and nothing has to be deleted.  Increments live
 apart from the batch views, so refreshing the views leaves them intact; a
 reset is recorded as a marker and readers ignore increments written before it.
 
-There is no watermark on the report's stated year: a report for an old year
-counts whenever it arrives.  De-duplication state grows with the number of
-distinct messages; ``dedup_delay`` bounds it by message time for topics whose
-redeliveries are known to arrive within that delay.
+A replayed micro-batch compares itself only with the ledger of earlier batch
+ids, so it finds the same new messages again.  There is no watermark on the
+report's stated year: a report for an old year counts whenever it arrives.
 """
 
 from __future__ import annotations
@@ -70,9 +76,29 @@ class IncrementWriter:
     def __init__(self, root: str):
         self.root = root
 
+    def _unseen(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """Messages of ``fresh`` that no earlier micro-batch stored."""
+        spark = fresh.sparkSession
+        try:
+            ledger = spark.read.parquet(increments_path(self.root, "ledger"))
+        except AnalysisException:
+            return fresh
+        # One row per topic partition in the batch: a bounded, small collect.
+        bounds = fresh.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()
+        in_range = F.lit(False)
+        for partition, low, high in bounds:
+            in_range = in_range | ((F.col("partition") == partition) & F.col("offset").between(low, high))
+        seen = (
+            ledger.filter((F.col("batch_id") < batch_id) & in_range)
+            .select("partition", "offset").distinct()
+        )
+        return fresh.join(seen, ["partition", "offset"], "left_anti")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         attempt = new_version()
-        classified = messages.classify_messages(batch).persist()
+        fresh = batch.select("partition", "offset", "value", "timestamp").distinct().persist()
+        new = self._unseen(fresh, batch_id)
+        classified = messages.classify_messages(new).persist()
         try:
             reports = classified.filter(F.col("reason").isNull())
             outputs = {
@@ -81,6 +107,7 @@ class IncrementWriter:
                 "rejects": classified.filter(F.col("reason").isNotNull())
                 .select("partition", "offset", "value", "reason"),
                 "arrivals": hourly_arrivals(classified),
+                "ledger": classified.select("partition", "offset").sortWithinPartitions("partition", "offset"),
             }
             for table, df in outputs.items():
                 tagged = df.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
@@ -94,28 +121,18 @@ class IncrementWriter:
                 )
         finally:
             classified.unpersist()
+            fresh.unpersist()
 
 
 def start_report_stream(messages_stream: DataFrame, root: str, checkpoint: str,
-                        available_now: bool = True, processing_time: str | None = None,
-                        dedup_delay: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start consuming ``messages_stream`` (value, partition, offset, timestamp).
 
     With ``available_now`` the query processes what is available and stops;
     otherwise it runs on ``processing_time`` triggers until stopped.
-    ``state_partitions`` sets the number of de-duplication state partitions
-    for a new checkpoint (a restarted query keeps the number it began with);
-    it does so through the session's ``spark.sql.shuffle.partitions``, so set
-    it in a session dedicated to the stream.
     """
-    if state_partitions:
-        messages_stream.sparkSession.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     src = messages_stream.select("partition", "offset", "value", "timestamp")
-    if dedup_delay:
-        unique = src.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
-    else:
-        unique = src.dropDuplicates(["partition", "offset"])
-    writer = unique.writeStream.foreachBatch(IncrementWriter(root)).option("checkpointLocation", checkpoint)
+    writer = src.writeStream.foreachBatch(IncrementWriter(root)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -123,10 +140,9 @@ def start_report_stream(messages_stream: DataFrame, root: str, checkpoint: str,
     return writer.start()
 
 
-def run_report_stream(messages_stream: DataFrame, root: str, checkpoint: str,
-                      dedup_delay: str | None = None) -> None:
+def run_report_stream(messages_stream: DataFrame, root: str, checkpoint: str) -> None:
     """Process everything available now, then return."""
-    query = start_report_stream(messages_stream, root, checkpoint, available_now=True, dedup_delay=dedup_delay)
+    query = start_report_stream(messages_stream, root, checkpoint, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

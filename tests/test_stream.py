@@ -86,3 +86,19 @@ def test_reset_hides_older_increments(spark, sf001, tmp_path):
     assert report_stream.read_increments(spark, root, "type_weather").count() > 0
     report_stream.reset_increments(spark, root)
     assert report_stream.read_increments(spark, root, "type_weather").count() == 0
+
+
+def test_hot_redelivered_message_counts_once(spark, tmp_path):
+    root = str(tmp_path / "root")
+    # A made-up message delivered 500 times in one micro-batch and again later.
+    hot = (0, 7, "3,8,2015,14,THEFT,LOOP,35.0,0,0,0,0,0,0,1")
+    other = (0, 8, "3,8,2015,15,BATTERY,LOOP,35.0,0,1,0,0,0,0,0")
+    schema = "partition int, offset bigint, value string, timestamp timestamp"
+    first = spark.createDataFrame([hot + (None,)] * 500 + [other + (None,)], schema)
+    later = spark.createDataFrame([hot + (None,)] * 3, schema)
+    writer = report_stream.IncrementWriter(root)
+    writer(first, 0)
+    writer(later, 1)
+    writer(later, 1)
+    got = {r["primary_type"]: r["count"] for r in report_stream.read_increments(spark, root, "type_weather").collect()}
+    assert got == {"THEFT": 1, "BATTERY": 1}
