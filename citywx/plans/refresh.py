@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citywx.operators import enrich, views
+from citywx.operators import deltas, enrich, views
 from citywx.plans.inputs import CityData
 from citywx.plans.ingest import ingest_incidents, ingest_weather
 from citywx.schemas import CITY
 from citywx.sources import store
+from citywx.streaming import report_stream
 from citywx.streaming.report_stream import reset_increments
 
 VIEW_KEYS = {
@@ -65,3 +66,15 @@ def refresh_all_views(spark: SparkSession, data_dir: str, root: str, city: str =
 def current_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The newest version of each published view below ``root``."""
     return {name: store.read_view(spark, root, name) for name in VIEW_KEYS}
+
+
+def views_with_increments(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """What report readers see: the published views below ``root`` with the
+    report stream's stored increments (kept below the same root) added to
+    the community-year and type-weather views."""
+    published = current_views(spark, root)
+    published["community_year"] = deltas.current_community_year(
+        published["community_year"], report_stream.read_increments(spark, root, "community_year"))
+    published["type_weather"] = deltas.current_type_weather(
+        published["type_weather"], report_stream.read_increments(spark, root, "type_weather"))
+    return published

@@ -36,3 +36,20 @@ def test_refresh_twice_is_identical_and_keeps_increments(spark, sf001, tmp_path)
     cy = current_views(spark, root)["community_year"]
     counts = current_views(spark, root)["community_year_counts"]
     assert rows_of(cy.select("community", "year", F.col("crime_count"))) == rows_of(counts)
+
+
+def test_refresh_and_stream_together_give_the_current_views(spark, sf001, tmp_path):
+    from citywx.plans import catalog
+    from citywx.plans.refresh import views_with_increments
+    from citywx.schemas import MESSAGE_SCHEMA
+    from citywx.operators import reports
+
+    root = str(tmp_path / "deployment")
+    refresh_all_views(spark, sf001, root)
+    source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{sf001}/report_messages.parque[t]")
+    report_stream.run_report_stream(source, root, str(tmp_path / "checkpoint"))
+    seen = views_with_increments(spark, root)
+    assert rows_of(seen["community_year"]) == rows_of(catalog.current_community_year(spark, sf001))
+    assert rows_of(seen["type_weather"]) == rows_of(catalog.current_type_weather(spark, sf001))
+    report = reports.report(seen, community="NORTH POINT GATE")
+    assert rows_of(report) == rows_of(catalog.community_report(spark, sf001))
