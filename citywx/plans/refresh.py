@@ -10,6 +10,8 @@ apart from the views and survive, unless a reset is requested.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +41,23 @@ def refresh_all_views(spark: SparkSession, data_dir: str, root: str, city: str =
     run = f"{root.rstrip('/')}/runs/{store.new_version()}"
     d = CityData(spark, data_dir, run_folder=run)
 
-    incidents, _ = ingest_incidents(d)
-    observations, _ = ingest_weather(d)
+    def incident_side():
+        incidents, _ = ingest_incidents(d)
+        categories = store.stage(enrich.incident_categories(incidents, d.communities()), run, "incident_categories")
+        return incidents, store.stage(views.community_year(categories), run, "community_year_rows")
+
+    def weather_side():
+        observations, _ = ingest_weather(d)
+        return store.stage(enrich.build_daily_weather(observations, d.stations()), run, "daily_weather")
 
-    daily = store.stage(enrich.build_daily_weather(observations, d.stations()), run, "daily_weather")
-    categories = store.stage(enrich.incident_categories(incidents, d.communities()), run, "incident_categories")
+    # The two sides share nothing until the incident weather, so their jobs
+    # run at the same time: the smaller weather side does not wait behind the
+    # incident parse.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        incident_future, weather_future = pool.submit(incident_side), pool.submit(weather_side)
+        incidents, community_year = incident_future.result()
+        daily = weather_future.result()
 
-    community_year = store.stage(views.community_year(categories), run, "community_year_rows")
     totals = store.stage(views.type_year_totals(enrich.incident_weather(incidents, daily)), run, "type_year_totals")
     outputs = {
         "community_year": community_year,
@@ -54,10 +66,14 @@ def refresh_all_views(spark: SparkSession, data_dir: str, root: str, city: str =
         "community_year_counts": community_year.select("community", "year", F.col("crime_count").alias("count")),
         "city_baseline": views.city_baseline(daily, city),
     }
-    counts = []
-    for name, df in outputs.items():
-        version = store.publish_view(df, root, name, VIEW_KEYS[name])
-        counts.append((name, store.read_view_version(spark, root, name, version).count()))
+
+    def publish(name: str) -> tuple[str, int]:
+        version = store.publish_view(outputs[name], root, name, VIEW_KEYS[name])
+        return name, store.read_view_version(spark, root, name, version).count()
+
+    # The five views are independent small jobs: publish them together.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        counts = list(pool.map(publish, list(outputs)))
     if reset_stream_increments:
         reset_increments(spark, root)
     return spark.createDataFrame(counts, "view string, rows bigint")
