@@ -8,6 +8,8 @@ fresh folder of its own.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -331,8 +333,11 @@ def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     their size is checked on stored data and they are computed once.
     """
     d = CityData(spark, data_dir)
-    cy = d.stage("current_community_year", lambda: _current_community_year(d))
-    tw = d.stage("current_type_weather", lambda: _current_type_weather(d))
+    # The two views share no job: stage them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cy_future = pool.submit(d.stage, "current_community_year", lambda: _current_community_year(d))
+        tw_future = pool.submit(d.stage, "current_type_weather", lambda: _current_type_weather(d))
+        cy, tw = cy_future.result(), tw_future.result()
     baseline = d.stage("city_baseline", lambda: views.city_baseline(d.daily_weather))
     requests = d.raw("report_requests")
     # Every request's report rows, stored for delivery to the requesters.
