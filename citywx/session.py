@@ -1,6 +1,6 @@
 """Session settings and the shared storage folder of a run.
 
-Jobs that persist data (views, staged tables, stream state) write below one
+Jobs that persist data (views, staged tables, stream checkpoints and increments) write below one
 root folder.  On a cluster that root is the shared folder the cluster names
 in ``spark.checkpoint.dir``; only when that setting is absent (a local
 session, as in tests) does this module create a private folder and register
