@@ -299,6 +299,12 @@ def stream_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_stream.read_increments(spark, _stream_reports(spark, data_dir), "rejects")
 
 
+def stream_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch of the report stream: messages received, copies and
+    earlier messages dropped, new messages decoded or rejected, attempts."""
+    return report_stream.read_audit(spark, _stream_reports(spark, data_dir))
+
+
 def report_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per hour of message time, decoded and rejected, from the stream."""
     return report_stream.read_increments(spark, _stream_reports(spark, data_dir), "arrivals")

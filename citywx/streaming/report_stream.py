@@ -40,6 +40,8 @@ from citywx.operators import deltas, messages
 from citywx.sources.store import new_version
 
 INCREMENT_TABLES = ("community_year", "type_weather", "rejects", "arrivals")
+AUDIT_SCHEMA = ("batch_id bigint, attempt string, received bigint, copies_in_batch bigint, "
+                "seen_before bigint, new_messages bigint, accepted bigint, rejected bigint")
 INCREMENT_KEYS = {
     "community_year": ["community", "year"],
     "type_weather": ["primary_type"],
@@ -96,10 +98,12 @@ class IncrementWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         attempt = new_version()
-        fresh = batch.select("partition", "offset", "value", "timestamp").distinct().persist()
+        received = batch.select("partition", "offset", "value", "timestamp").persist()
+        fresh = received.distinct().persist()
         new = self._unseen(fresh, batch_id)
         classified = messages.classify_messages(new).persist()
         try:
+            self._audit(batch_id, attempt, received.count(), fresh.count(), classified)
             reports = classified.filter(F.col("reason").isNull())
             outputs = {
                 "community_year": deltas.community_year_deltas(reports),
@@ -122,6 +126,22 @@ class IncrementWriter:
         finally:
             classified.unpersist()
             fresh.unpersist()
+            received.unpersist()
+
+    def _audit(self, batch_id: int, attempt: str, received: int, distinct: int, classified: DataFrame) -> None:
+        """One row per micro-batch attempt: what arrived and what was kept."""
+        counts = classified.agg(
+            F.count(F.lit(1)).alias("new_messages"),
+            F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("accepted"),
+        ).first()
+        new_messages, accepted = counts[0], counts[1] or 0
+        row = (batch_id, attempt, received, received - distinct, distinct - new_messages, new_messages,
+               accepted, new_messages - accepted)
+        (
+            classified.sparkSession.createDataFrame([row], AUDIT_SCHEMA)
+            .coalesce(1).write.mode("append").partitionBy("batch_id")
+            .parquet(increments_path(self.root, "audit"))
+        )
 
 
 def start_report_stream(messages_stream: DataFrame, root: str, checkpoint: str,
@@ -196,3 +216,21 @@ def read_increments(spark: SparkSession, root: str, table: str) -> DataFrame:
         return rows
     keys = INCREMENT_KEYS[table]
     return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in INCREMENT_COUNTS[table]])
+
+
+def read_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch: the newest attempt's counts and how many attempts wrote it.
+
+    received = rows delivered, copies_in_batch = redelivered copies within
+    the batch, seen_before = messages already counted by an earlier batch,
+    new_messages = accepted + rejected.
+    """
+    try:
+        rows = spark.read.parquet(increments_path(root, "audit"))
+    except AnalysisException:
+        return spark.createDataFrame([], AUDIT_SCHEMA).drop("attempt").withColumn("attempts", F.lit(0).cast("long"))
+    per_batch = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"),
+                                             F.countDistinct("attempt").alias("attempts"))
+    return rows.join(per_batch, ["batch_id", "attempt"], "inner").select(
+        F.col("batch_id").cast("long"), "received", "copies_in_batch", "seen_before", "new_messages", "accepted",
+        "rejected", F.col("attempts").cast("long"))

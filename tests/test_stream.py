@@ -102,3 +102,19 @@ def test_hot_redelivered_message_counts_once(spark, tmp_path):
     writer(later, 1)
     got = {r["primary_type"]: r["count"] for r in report_stream.read_increments(spark, root, "type_weather").collect()}
     assert got == {"THEFT": 1, "BATTERY": 1}
+
+
+def test_audit_records_copies_earlier_messages_and_attempts(spark, tmp_path):
+    root = str(tmp_path / "root")
+    schema = "partition int, offset bigint, value string, timestamp timestamp"
+    # Made-up messages: offset 1 twice in the first batch, offset 2 again in the second.
+    first = spark.createDataFrame([(0, 1, "3,8,2015,14,THEFT,LOOP,35.0,0,0,0,0,0,0,1", None)] * 2
+                                  + [(0, 2, "bad", None)], schema)
+    second = spark.createDataFrame([(0, 2, "bad", None), (0, 3, "3,8,2015,14,THEFT,LOOP,35.0,0,0,0,0,0,0,1", None)],
+                                   schema)
+    writer = report_stream.IncrementWriter(root)
+    writer(first, 0)
+    writer(second, 1)
+    writer(second, 1)
+    got = sorted(tuple(r) for r in report_stream.read_audit(spark, root).collect())
+    assert got == [(0, 3, 1, 0, 2, 1, 1, 1), (1, 2, 0, 1, 1, 1, 0, 2)]
