@@ -98,12 +98,17 @@ class IncrementWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         attempt = new_version()
-        received = batch.select("partition", "offset", "value", "timestamp").persist()
-        fresh = received.distinct().persist()
-        new = self._unseen(fresh, batch_id)
+        # Copies collapse while being counted: a hash aggregate combined in each task.
+        fresh = (
+            batch.groupBy("partition", "offset", "value", "timestamp")
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .persist()
+        )
+        new = self._unseen(fresh.drop("_copies"), batch_id)
         classified = messages.classify_messages(new).persist()
         try:
-            self._audit(batch_id, attempt, received.count(), fresh.count(), classified)
+            received, distinct = fresh.agg(F.sum("_copies"), F.count(F.lit(1))).first()
+            self._audit(batch_id, attempt, received or 0, distinct, classified)
             reports = classified.filter(F.col("reason").isNull())
             outputs = {
                 "community_year": deltas.community_year_deltas(reports),
@@ -126,7 +131,6 @@ class IncrementWriter:
         finally:
             classified.unpersist()
             fresh.unpersist()
-            received.unpersist()
 
     def _audit(self, batch_id: int, attempt: str, received: int, distinct: int, classified: DataFrame) -> None:
         """One row per micro-batch attempt: what arrived and what was kept."""
