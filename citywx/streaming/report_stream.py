@@ -134,18 +134,19 @@ class IncrementWriter:
 
     def _audit(self, batch_id: int, attempt: str, received: int, distinct: int, classified: DataFrame) -> None:
         """One row per micro-batch attempt: what arrived and what was kept."""
-        counts = classified.agg(
-            F.count(F.lit(1)).alias("new_messages"),
-            F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("accepted"),
-        ).first()
-        new_messages, accepted = counts[0], counts[1] or 0
-        row = (batch_id, attempt, received, received - distinct, distinct - new_messages, new_messages,
-               accepted, new_messages - accepted)
-        (
-            classified.sparkSession.createDataFrame([row], AUDIT_SCHEMA)
-            .coalesce(1).write.mode("append").partitionBy("batch_id")
-            .parquet(increments_path(self.root, "audit"))
+        new_messages = F.count(F.lit(1))
+        accepted = F.coalesce(F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)), F.lit(0))
+        audit = classified.agg(new_messages.alias("new_messages"), accepted.alias("accepted")).select(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(attempt).alias("attempt"),
+            F.lit(received).cast("long").alias("received"),
+            F.lit(received - distinct).cast("long").alias("copies_in_batch"),
+            (F.lit(distinct) - F.col("new_messages")).cast("long").alias("seen_before"),
+            F.col("new_messages").cast("long"),
+            F.col("accepted").cast("long"),
+            (F.col("new_messages") - F.col("accepted")).cast("long").alias("rejected"),
         )
+        audit.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(increments_path(self.root, "audit"))
 
 
 def start_report_stream(messages_stream: DataFrame, root: str, checkpoint: str,
