@@ -11,8 +11,11 @@ coordinate-value pairs and documents that meet in a posting are compared:
   MATCHES coordinates share one of those; what a common passage contributes is frequent and stays out;
 * classes whose set sizes rule the similarity out are skipped.
 
-In each posting all classes are first compared with its smallest member.  Classes linked so are one
-component, and only members of different components meet again, each with each.  So a family of
+In each posting all classes are first compared with its most central member, the one whose values
+recur most in the corpus; a text that others were copied from is central.  Classes linked so are one
+component, and only members of different components can still be missing a link.  For these the
+shingles that no other of them has are counted: what they have in common with anyone is no more than
+the rest, which rules out most partners by size alone.  Those left meet each with each.  So a family of
 thousands of copies costs a few comparisons a member, and still no link between components is lost.
 Links count only once confirmed on the full shingle sets.
 """
@@ -84,15 +87,18 @@ def _sizes_allow(a: str, b: str, percent: int):
 
 
 def rare_postings(classes: DataFrame) -> DataFrame:
-    """(item, node, n) for the rarest recurring coordinate-value pairs of each class (see above)."""
+    """(item, node, n, central) for the rarest recurring coordinate-value pairs of each class (see above).
+
+    central is how often all values of the class recur.
+    """
     items = classes.select("node", "n", F.posexplode("signature").alias("coordinate", "value")).select(
         "node", "n", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("item"))
     frequent = items.groupBy("item").agg(F.count("*").alias("found")).where("found > 1")
     shared = items.join(frequent, "item").groupBy("node", "n").agg(
-        F.sort_array(F.collect_list(F.struct("found", "item"))).alias("shared"))
+        F.sort_array(F.collect_list(F.struct("found", "item"))).alias("shared"), F.sum("found").alias("central"))
     return (shared.where(F.size("shared") >= MATCHES)
-            .select("node", "n", F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))).alias("post"))
-            .select("post.item", "node", "n"))
+            .select("node", "n", "central", F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))).alias("post"))
+            .select("post.item", "node", "n", "central"))
 
 
 def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -123,6 +129,31 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
+def _in_several_parts(placed: DataFrame, more_than: int = 1) -> DataFrame:
+    """Postings (item, node, part, ...) whose members lie in several components, with the largest as ``main``."""
+    counted = placed.groupBy("item", "part").agg(F.count("*").alias("members"))
+    several = (counted.groupBy("item").agg(F.max(F.struct("members", "part")).alias("top"), F.count("*").alias("parts"), F.sum("members").alias("members"))
+               .where((F.col("parts") > 1) & (F.col("members") > more_than)).select("item", F.col("top.part").alias("main")))
+    return placed.join(several, "item")
+
+
+def common_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """node and how many of its shingles any other of the texts has too."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for node, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                shingles = shingle_set(text.as_py(), size, hashes).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), node)), pa.array(shingles)], ["node", "shingle"])
+
+    shingles = texts.select("node", "text").mapInArrow(spell, "node long, shingle long")
+    owners = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"), F.count("*").alias("found"))
+    alone = owners.where("node = last").groupBy("node").agg(F.sum("found").alias("alone"))
+    sizes = shingles.groupBy("node").agg(F.count("*").alias("all"))
+    return staged(sizes.join(alone, "node", "left").select("node", (F.col("all") - F.coalesce("alone", F.lit(0))).alias("common")), "common")
+
+
 def links_between(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) that join all classes which any chain of similar pairs joins."""
     posts = staged(rare_postings(classes), "postings")
@@ -130,23 +161,25 @@ def links_between(classes: DataFrame, docs: DataFrame, size: int, percent: int)
     texts = staged(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary"))
                    .join(partners, "node", "left_semi"), "texts")
 
-    heads = posts.groupBy("item").agg(F.min(F.struct("node", "n")).alias("head"), F.count("*").alias("members")).where("members > 1")
-    to_head = staged(posts.join(heads, "item").where(F.col("node") > F.col("head.node"))
+    heads = posts.groupBy("item").agg(F.max(F.struct("central", "node", "n")).alias("head"), F.count("*").alias("members")).where("members > 1")
+    to_head = staged(posts.join(heads, "item").where(F.col("node") != F.col("head.node"))
                      .where(_sizes_allow("n", "head.n", percent))
-                     .select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct(), "to_head")
+                     .select(F.greatest("node", "head.node").alias("a"), F.least("node", "head.node").alias("b")).distinct(), "to_head")
     first = staged(confirmed(_agreeing(to_head, classes), texts, size, percent), "first_links")
 
     parts = staged(connected_components(first), "parts")
     placed = posts.join(parts, "node", "left").select("item", "node", "n", F.coalesce("component", "node").alias("part"))
-    # In postings that still hold several components, all but the largest meet every other member.
-    counted = placed.groupBy("item", "part").agg(F.count("*").alias("members"))
-    largest = (counted.groupBy("item").agg(F.max(F.struct("members", "part")).alias("top"), F.count("*").alias("parts"), F.sum("members").alias("members"))
-               .where("parts > 1 and members > 2").select("item", F.col("top.part").alias("main")))
-    mixed = staged(placed.join(largest, "item"), "mixed")
-    others = mixed.where("part <> main").select("item", F.col("node").alias("x"), F.col("n").alias("n_x"), F.col("part").alias("part_x"))
-    meets = (others.join(mixed, "item").where("part <> part_x and (part = main or node < x)")
+    mixed = staged(_in_several_parts(placed, more_than=2), "mixed")  # two alone have been compared already
+    common = common_shingles(texts.join(mixed.select("node").distinct(), "node", "left_semi"), size)
+    # A partner of n words shares at most ``common`` shingles: percent of the union bounds its size.
+    limited = mixed.join(common, "node").withColumn("most", F.col("common") * (100 + percent) / percent - F.col("n"))
+    smallest = limited.groupBy("item").agg(F.min("n").alias("least"))
+    able = limited.join(smallest, "item").where("least <= most").select("item", "node", "n", "part", "most")
+    open_ = staged(_in_several_parts(able), "open")
+    others = open_.where("part <> main").select("item", *(F.col(c).alias(f"{c}_x") for c in ("node", "n", "part", "most")))
+    meets = (others.join(open_, "item").where("part <> part_x and (part = main or node < node_x) and n <= most_x and n_x <= most")
              .where(_sizes_allow("n", "n_x", percent))
-             .select(F.greatest("node", "x").alias("a"), F.least("node", "x").alias("b")).distinct())
+             .select(F.greatest("node", "node_x").alias("a"), F.least("node", "node_x").alias("b")).distinct())
     rest = staged(_agreeing(meets.join(to_head, ["a", "b"], "left_anti"), classes), "rest")
     return first.unionByName(confirmed(rest, texts, size, percent))
 
