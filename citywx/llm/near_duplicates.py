@@ -15,7 +15,7 @@ In each posting all classes are first compared with its most central member, the
 recur most in the corpus; a text that others were copied from is central.  Classes linked so are one
 component, and only members of different components can still be missing a link.  For these the
 shingles that no other of them has are counted: what they have in common with anyone is no more than
-the rest, which rules out most partners by size alone.  Those left meet each with each.  So a family of
+the rest, which rules out most partners by size alone.  Those left meet in blocks, each with each.  So a family of
 thousands of copies costs a few comparisons a member, and still no link between components is lost.
 Links count only once confirmed on the full shingle sets.
 """
@@ -38,6 +38,8 @@ COORDINATES = 64
 MATCHES = 35
 WORDS_PER_SHINGLE = 5
 PERCENT = 80
+#: Members of a posting that are compared at once, on average.
+BLOCK = 200
 
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -176,12 +178,60 @@ def links_between(classes: DataFrame, docs: DataFrame, size: int, percent: int)
     smallest = limited.groupBy("item").agg(F.min("n").alias("least"))
     able = limited.join(smallest, "item").where("least <= most").select("item", "node", "n", "part", "most")
     open_ = staged(_in_several_parts(able), "open")
-    others = open_.where("part <> main").select("item", *(F.col(c).alias(f"{c}_x") for c in ("node", "n", "part", "most")))
-    meets = (others.join(open_, "item").where("part <> part_x and (part = main or node < node_x) and n <= most_x and n_x <= most")
-             .where(_sizes_allow("n", "n_x", percent))
-             .select(F.greatest("node", "node_x").alias("a"), F.least("node", "node_x").alias("b")).distinct())
-    rest = staged(_agreeing(meets.join(to_head, ["a", "b"], "left_anti"), classes), "rest")
-    return first.unionByName(confirmed(rest, texts, size, percent))
+    return first.unionByName(links_in_postings(open_, texts, size, percent))
+
+
+def links_in_postings(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """One link (a, b) for any two components of a posting that have similar members in a pair of blocks.
+
+    The members of a posting are packed into blocks with their shingle sets.  Blocks of members outside
+    the largest component meet all blocks, and all sets of two blocks are intersected at once.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), size, hashes).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = {}
+            for row in range(batch.num_rows):
+                outside, all_ = batch["outside"][row].as_py(), batch["members"][row].as_py()
+                shared = intersections([np.frombuffer(m["shingles"], np.uint64) for m in outside],
+                                       [np.frombuffer(m["shingles"], np.uint64) for m in all_])
+                n_x, n_y = (np.array([len(m["shingles"]) // 8 for m in side]) for side in (outside, all_))
+                for i, j in np.argwhere(100 * shared >= percent * (n_x[:, None] + n_y - shared)):
+                    x, y = outside[i], all_[j]
+                    if x["part"] != y["part"]:
+                        links.setdefault(frozenset((x["part"], y["part"])), (x["node"], y["node"]))
+            a, b = zip(*links.values(), strict=True) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    sets = staged(texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "text")
+                  .mapInArrow(spell, "node long, shingles binary"), "sets")
+    counts = members.groupBy("item").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    full = members.join(counts, "item").join(sets, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    packed = lambda rows, name: rows.groupBy("item", "block").agg(
+        F.collect_list(F.struct("node", "part", "shingles")).alias(name)).drop("block")
+    return packed(full.where("part <> main"), "outside").join(packed(full, "members"), "item").mapInArrow(compare, "a long, b long")
+
+
+def intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The number of common elements of each set on the left with each on the right."""
+    sets = left + right
+    values, codes, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # What only one set has meets nothing; the rest become columns, some at a time.
+    column = np.where(found > 1, np.cumsum(found > 1) - 1, -1)[codes]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    out = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, column.max(initial=-1) + 1, 8192):
+        own = (column >= start) & (column < start + 8192)
+        has = np.zeros((len(sets), 8192), np.float32)
+        has[owner[own], column[own] - start] = 1
+        out += has[: len(left)] @ has[len(left) :].T
+    return out.astype(np.int64)
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = WORDS_PER_SHINGLE, percent: int = PERCENT) -> DataFrame:
