@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text shapes accepted as numbers.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# Text shapes accepted as numbers.  \z is the very end: a closing newline is not accepted.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # month/day/four-digit year hour:minute:second AM|PM, leading zeros optional.
-TIMESTAMP_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} (AM|PM)$"
+TIMESTAMP_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} (AM|PM)\z"
 
 
 def is_integer_text(c: Column, allow_spaces: bool = False) -> Column:
@@ -42,7 +42,7 @@ def to_double(c: Column, allow_spaces: bool = False) -> Column:
 
 def to_truncated_long(c: Column) -> Column:
     """Decimal text read as a number and truncated toward zero ('7.0' gives 7)."""
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double").try_cast("long"))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,10)").try_cast("long"))
 
 
 # The text's wall-clock time read as UTC: the zone is appended to the text,

@@ -7,11 +7,10 @@ them and a hot community or date cannot skew a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citywx.functions.categories import category_indicators
-from citywx.operators.joins import bounded_broadcast
 from citywx.schemas import CITY_STATION_TEXT, FLAGS
 
 
@@ -26,7 +25,7 @@ def city_observation_pairs(observations: DataFrame, stations: DataFrame,
 
     A code listed twice pairs twice; an unlisted station vanishes.
     """
-    st = bounded_broadcast(city_stations(stations, text).select("code", "long_name"))
+    st = city_stations(stations, text).select("code", "long_name")
     return observations.join(st, observations["station"] == st["code"], "inner")
 
 
@@ -38,6 +37,12 @@ def with_clear_flag(df: DataFrame) -> DataFrame:
     return df.withColumn("clear", all_zero.cast("int"))
 
 
+def _exact_mean(name: str) -> Column:
+    """The mean of measures written with few decimals: summed as decimals, so
+    it depends neither on the order of the rows nor on binary rounding."""
+    return (F.sum(F.col(name).cast("decimal(18,6)")).cast("double") / F.count(name)).alias(name)
+
+
 def daily_weather(pairs: DataFrame) -> DataFrame:
     """One row per day: plain means of the three measures over the kept
     pairs and the maximum of each flag and of the per-pair clear flag.
@@ -49,9 +54,9 @@ def daily_weather(pairs: DataFrame) -> DataFrame:
         with_clear_flag(pairs)
         .groupBy("date")
         .agg(
-            F.avg("mean_temperature").alias("mean_temperature"),
-            F.avg("mean_visibility").alias("mean_visibility"),
-            F.avg("mean_wind_speed").alias("mean_wind_speed"),
+            _exact_mean("mean_temperature"),
+            _exact_mean("mean_visibility"),
+            _exact_mean("mean_wind_speed"),
             *[F.max(f).cast("int").alias(f) for f in FLAGS + ("clear",)],
         )
     )
@@ -69,14 +74,14 @@ def incident_categories(incidents: DataFrame, communities: DataFrame) -> DataFra
     Inner join on community_code = code: unknown codes vanish and a code
     listed under two names yields two rows.
     """
-    cm = bounded_broadcast(communities.select("community", "code"))
+    cm = communities.select("community", "code")
     joined = incidents.join(cm, incidents["community_code"] == cm["code"], "inner")
     return joined.select("id", "date", "hour", "community", *category_indicators(F.col("primary_type")))
 
 
 def incident_weather(incidents: DataFrame, daily: DataFrame) -> DataFrame:
     """Every incident with the day's city weather; days without weather vanish."""
-    dw = bounded_broadcast(daily.select("date", "mean_temperature", *FLAGS, "clear"))
+    dw = daily.select("date", "mean_temperature", *FLAGS, "clear")
     return incidents.select("id", "date", "hour", "primary_type").join(dw, "date", "inner").select(
         "id", "date", "hour", "primary_type", "mean_temperature", *FLAGS, "clear"
     )

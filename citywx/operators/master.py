@@ -60,7 +60,9 @@ def merge_into_master(spark, root: str, updates: DataFrame) -> str:
     new version.  The first merge creates the master."""
     try:
         current = store.read_view(spark, root, MASTER_VIEW)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         current = None
     # The merge is already partitioned by id; sorting inside those partitions
     # keeps lookups by id selective without a second shuffle.

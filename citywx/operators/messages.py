@@ -30,7 +30,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Reasons, first that applies: 'field_count' (not 14 fields once trailing
     commas are removed), 'empty_type' (type exactly 'empty'), 'bad_number'.
     """
-    fields = F.split(F.regexp_replace(F.col("value"), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col("value"), r",+\z", ""), ",", -1)
     df = messages.withColumn("_f", fields)
     f = F.col("_f")
     ints = {i: F.when(_field(f, i).rlike(INTEGER_TEXT), _field(f, i).try_cast("int")) for i in INTEGER_POSITIONS}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citywx.operators.ingest import INCIDENT_POSITIONS, WEATHER_FILE_NAME
-from citywx.operators.joins import bounded_broadcast
 from citywx.functions.parse import to_truncated_long
 
 
@@ -23,7 +22,7 @@ def duplicate_station_codes(stations: DataFrame) -> DataFrame:
 
 def unlisted_weather_stations(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Observation stations with no station line of the same code."""
-    listed = bounded_broadcast(stations.select(F.col("code").alias("station")).dropna().distinct())
+    listed = stations.select(F.col("code").alias("station")).dropna().distinct()
     return (
         observations.join(listed, "station", "left_anti")
         .groupBy("station")
@@ -54,7 +53,7 @@ def duplicate_weather_files(lines: DataFrame) -> DataFrame:
 
 def unmatched_incident_communities(incidents: DataFrame, communities: DataFrame) -> DataFrame:
     """Community codes of ingested incidents that no community row lists."""
-    codes = bounded_broadcast(communities.select(F.col("code").alias("community_code")).dropna().distinct())
+    codes = communities.select(F.col("code").alias("community_code")).dropna().distinct()
     return (
         incidents.join(codes, "community_code", "left_anti")
         .groupBy("community_code")
@@ -64,7 +63,7 @@ def unmatched_incident_communities(incidents: DataFrame, communities: DataFrame)
 
 def incident_days_without_weather(incidents: DataFrame, daily: DataFrame) -> DataFrame:
     """Dates with ingested incidents but no daily city weather."""
-    days = bounded_broadcast(daily.select("date"))
+    days = daily.select("date")
     return (
         incidents.join(days, "date", "left_anti")
         .groupBy("date")

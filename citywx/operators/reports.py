@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from citywx.functions.categories import count_column_of_form_type, form_type_label
 from citywx.functions.text import percent_text, two_decimals
-from citywx.operators.joins import bounded_broadcast
 from citywx.schemas import (
     CATEGORY_COUNT_COLUMNS, CITY, FORM_TYPE_LABELS, FORM_TYPES, REPORT_FIRST_YEAR, REPORT_LAST_YEAR,
 )
@@ -130,7 +129,7 @@ def request_report_rows(requests: DataFrame, community_view: DataFrame, type_vie
     label and the formatted weather fields.
     """
     classified = classify_requests(requests)
-    cv = bounded_broadcast(community_view.select("community", "year", *CATEGORY_COUNT_COLUMNS))
+    cv = community_view.select("community", "year", *CATEGORY_COUNT_COLUMNS)
 
     community_rows = (
         classified.filter(F.col("kind").isin("community", "community_type"))
@@ -153,7 +152,7 @@ def request_report_rows(requests: DataFrame, community_view: DataFrame, type_vie
     )
 
     weather_requests = classified.filter(F.col("kind") == "type_weather").select("request_id", "kind", "crime_type")
-    tv = bounded_broadcast(type_view.select("primary_type", "count", "mean_temp", "clear", "rain", "snow", "fog"))
+    tv = type_view.select("primary_type", "count", "mean_temp", "clear", "rain", "snow", "fog")
     type_rows = weather_requests.join(tv, weather_requests["crime_type"] == tv["primary_type"], "inner").select(
         "request_id", "kind", F.lit(1).alias("row"),
         F.concat(form_type_label(F.col("crime_type")), F.lit(" Weather")).alias("label"),
@@ -161,7 +160,7 @@ def request_report_rows(requests: DataFrame, community_view: DataFrame, type_vie
         *[percent_text(F.try_divide(F.col(f), F.col("count")) * 100).alias(f"pct_{f}")
           for f in ("clear", "rain", "snow", "fog")],
     )
-    base = bounded_broadcast(baseline.select("city", "mean_temperature", "count", "clear", "rain", "snow", "fog"))
+    base = baseline.select("city", "mean_temperature", "count", "clear", "rain", "snow", "fog")
     city_rows = weather_requests.withColumn("city", F.lit(city)).join(base, "city", "inner").select(
         "request_id", "kind", F.lit(2).alias("row"),
         F.lit(f"{city} Average").alias("label"),

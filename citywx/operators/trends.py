@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citywx.operators.joins import bounded_broadcast
 from citywx.schemas import FLAGS
 
 
@@ -104,7 +103,7 @@ def weather_condition_rates(daily_series: DataFrame) -> DataFrame:
             F.sum(F.when(on, 0).otherwise(1)).alias(f"{c}__dn"),
             F.sum(F.when(on, 0).otherwise(F.col("incidents"))).alias(f"{c}__in"),
         ]
-    wide = daily_series.agg(*aggs)
+    wide = daily_series.agg(*aggs).na.fill(0)  # no day at all counts as none
     stacked = wide.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("condition"),
                  F.col(f"{c}__dw").cast("long").alias("days_with"),
@@ -156,7 +155,7 @@ def community_weather_sensitivity(categories: DataFrame, daily: DataFrame) -> Da
         F.sum(dry.cast("int")).cast("long").alias("dry_days"),
     ).first()
     rain_days, snow_days, dry_days = (days[0] or 0, days[1] or 0, days[2] or 0) if days else (0, 0, 0)
-    dw = bounded_broadcast(daily.select("date", "rain", "snow"))
+    dw = daily.select("date", "rain", "snow")
     counts = categories.select("community", "date").join(dw, "date", "inner").groupBy("community").agg(
         F.sum("rain").cast("long").alias("incidents_rain"),
         F.sum("snow").cast("long").alias("incidents_snow"),

@@ -20,8 +20,9 @@ def ingest_incidents(d: CityData) -> tuple[DataFrame, DataFrame]:
     """One pass over the extract: every row written once, partitioned by
     outcome; returns the stored (kept incidents, rejects)."""
     path = f"{d.run_folder}/incident_ingest"
-    ingest.with_outcome(d.classified_incidents()).write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    stored = d.spark.read.parquet(path)
+    rows = ingest.with_outcome(d.classified_incidents())
+    rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    stored = d.spark.read.schema(rows.schema).parquet(path)
     kept = stored.filter(F.col("outcome") == "kept").select(*ingest.INCIDENT_COLUMNS)
     return kept, ingest.incident_rejects(stored.filter(F.col("outcome") == "rejected"))
 
@@ -31,12 +32,10 @@ def ingest_weather(d: CityData) -> tuple[DataFrame, DataFrame]:
     together, partitioned by outcome and file year."""
     path = f"{d.run_folder}/weather_ingest"
     classified = ingest.classify_weather_lines(ingest.weather_file_lines(d.raw("weather_lines")))
-    (
-        ingest.with_outcome(classified)
-        .select(*ingest.OBSERVATION_COLUMNS, "file_name", "line_no", "reason", "outcome")
-        .write.mode("errorifexists").partitionBy("outcome", "file_year").parquet(path)
-    )
-    stored = d.spark.read.parquet(path)
+    rows = ingest.with_outcome(classified).select(*ingest.OBSERVATION_COLUMNS, "file_name", "line_no", "reason", "outcome")
+    # Gathered by folder, so that each gets few files; large years are split.
+    rows.hint("rebalance", "outcome", "file_year").write.mode("errorifexists").partitionBy("outcome", "file_year").parquet(path)
+    stored = d.spark.read.schema(rows.schema).parquet(path)
     kept = stored.filter(F.col("outcome") == "kept").select(*ingest.OBSERVATION_COLUMNS)
     rejects = stored.filter(F.col("outcome") == "rejected").select("file_name", "line_no", "reason")
     return kept, rejects

@@ -1,8 +1,9 @@
 """Persisted tables below a root folder: versioned views and staged data.
 
 Views are append-only: each publication writes a new ``version=...``
-partition and readers see the newest one, so a refresh replaces a view
-for readers without deleting anything a reader might still be using.
+folder, then enter it in the view's list of published versions.  Readers see
+the newest version on that list, so a refresh replaces a view without deleting
+anything a reader might still be using, and an unfinished version is never served.
 Views are written range-partitioned and sorted by their keys, so a point
 lookup on the key reads few row groups.
 """
@@ -25,6 +26,11 @@ def view_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/views/{name}"
 
 
+def published_path(root: str, name: str) -> str:
+    """Where the finished versions of a view are listed."""
+    return f"{root.rstrip('/')}/published/{name}"
+
+
 def publish_view(df: DataFrame, root: str, name: str, keys: list[str], global_order: bool = True) -> str:
     """Write ``df`` as the newest version of view ``name``, ordered by ``keys``.
 
@@ -36,6 +42,8 @@ def publish_view(df: DataFrame, root: str, name: str, keys: list[str], global_or
     version = new_version()
     ordered = df.orderBy(*keys) if global_order else df.sortWithinPartitions(*keys)
     ordered.write.mode("errorifexists").parquet(f"{view_path(root, name)}/version={version}")
+    spark = df.sparkSession
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(published_path(root, name))
     return version
 
 
@@ -46,9 +54,8 @@ def read_view_version(spark: SparkSession, root: str, name: str, version: str) -
 
 def read_view(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest published version of view ``name``."""
-    all_versions = spark.read.parquet(view_path(root, name))
-    latest = all_versions.agg(F.max("version")).first()[0]
-    return all_versions.filter(F.col("version") == F.lit(latest)).drop("version")
+    latest = spark.read.schema("version string").parquet(published_path(root, name)).agg(F.max("version")).first()[0]
+    return read_view_version(spark, root, name, latest)
 
 
 def lookup(view: DataFrame, columns: list[str] | None = None, **key_values) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Broadcast only after a size check, with a shuffle join beyond the bound."""
+"""Dimension joins are planned by size: small sides are broadcast, large ones are not."""
 
 from __future__ import annotations
 
 import contextlib
 import io
 
-from citywx.operators.joins import bounded_broadcast
+from citywx.operators import enrich
 
 
 def _plan(df) -> str:
@@ -15,15 +15,16 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_small_side_is_broadcast_large_side_is_not(spark):
+def test_only_a_small_station_list_is_broadcast(spark, tmp_path):
+    observations = spark.range(1000).selectExpr("cast(id as string) station", "1.0 mean_temperature")
+    spark.range(40_000).selectExpr("cast(id as string) code", "concat('CHICAGO ', id) long_name").write.parquet(str(tmp_path / "s"))
+    stations = spark.read.parquet(str(tmp_path / "s"))
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = spark.range(0, 1000).withColumnRenamed("id", "k")
-        dim = spark.range(0, 10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(dim, max_rows=10), "k"))
-        plan = _plan(big.join(bounded_broadcast(dim, max_rows=9), "k"))
-        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
-        assert big.join(bounded_broadcast(dim, max_rows=9), "k").count() == 10
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100m")
+        assert "BroadcastHashJoin" in _plan(enrich.city_observation_pairs(observations, stations))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+        joined = enrich.city_observation_pairs(observations, stations)
+        assert "SortMergeJoin" in _plan(joined) and joined.count() == 1000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
