@@ -3,6 +3,9 @@
     spark-submit --py-files citywx.zip -m citywx job community_report /data/raw --show 20
     python -m citywx refresh /data/raw /shared/citywx
     python -m citywx stream /data/topic /shared/citywx /shared/citywx/checkpoints/reports
+    python -m citywx stream reports /shared/citywx /shared/citywx/checkpoints/reports --kafka broker:9092
+    python -m citywx compact /shared/citywx
+    python -m citywx report /shared/citywx --community LOOP --type THEFT
     python -m citywx list
 """
 
@@ -11,9 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from citywx.operators import reports
 from citywx.plans import catalog, refresh
-from citywx.schemas import MESSAGE_SCHEMA
 from citywx.session import build_session
+from citywx.sources.topic import read_report_stream
 from citywx.streaming import report_stream
 
 
@@ -35,11 +39,18 @@ def main(argv: list[str] | None = None) -> None:
     ref.add_argument("data_dir")
     ref.add_argument("root")
     ref.add_argument("--reset-stream-increments", action="store_true")
-    stream = sub.add_parser("stream", help="consume a folder of topic files into increments")
-    stream.add_argument("source")
+    stream = sub.add_parser("stream", help="consume the report topic into increments")
+    stream.add_argument("source", help="a folder of topic files, or the topic's name with --kafka")
     stream.add_argument("root")
     stream.add_argument("checkpoint")
     stream.add_argument("--every", help="run continuously with this trigger interval, e.g. '30 seconds'")
+    stream.add_argument("--kafka", metavar="SERVERS", help="read the topic from these Kafka servers")
+    compact = sub.add_parser("compact", help="rewrite the stream's increments as few files, while it is stopped")
+    compact.add_argument("root")
+    report = sub.add_parser("report", help="print a report from the published views and the stream's increments")
+    report.add_argument("root")
+    report.add_argument("--community")
+    report.add_argument("--type", help="an incident type such as THEFT")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -57,11 +68,19 @@ def main(argv: list[str] | None = None) -> None:
         refresh.refresh_all_views(spark, args.data_dir, args.root,
                                   reset_stream_increments=args.reset_stream_increments).show()
     elif args.command == "stream":
-        source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(args.source)
+        if args.kafka:
+            options = {"kafka.bootstrap.servers": args.kafka, "subscribe": args.source}
+            source = read_report_stream(spark, "kafka", options)
+        else:
+            source = read_report_stream(spark, "parquet", path=args.source)
         query = report_stream.start_report_stream(
-            source.select("value", "partition", "offset", "timestamp"), args.root, args.checkpoint,
-            available_now=args.every is None, processing_time=args.every)
+            source, args.root, args.checkpoint, available_now=args.every is None, processing_time=args.every)
         query.awaitTermination()
+    elif args.command == "compact":
+        report_stream.compact_increments(spark, args.root)
+    elif args.command == "report":
+        views = refresh.views_with_increments(spark, args.root)
+        reports.report(views, args.community, args.type).show(100, truncate=False)
 
 
 if __name__ == "__main__":

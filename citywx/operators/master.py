@@ -9,7 +9,6 @@ the master unchanged.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,12 +57,8 @@ MASTER_VIEW = "incident_master"
 def merge_into_master(spark, root: str, updates: DataFrame) -> str:
     """Upsert ``updates`` into the stored master below ``root``; returns the
     new version.  The first merge creates the master."""
-    try:
-        current = store.read_view(spark, root, MASTER_VIEW)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        current = None
+    version = store.latest_version(spark, root, MASTER_VIEW)
+    current = store.read_view_version(spark, root, MASTER_VIEW, version) if version else None
     # The merge is already partitioned by id; sorting inside those partitions
     # keeps lookups by id selective without a second shuffle.
     return store.publish_view(upsert(current, updates), root, MASTER_VIEW, ["id"], global_order=False)

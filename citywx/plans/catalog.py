@@ -23,7 +23,7 @@ from citywx.schemas import CITY, DAILY_WEATHER_SCHEMA, MESSAGE_SCHEMA, REPORT_FI
 from citywx.session import new_run_folder
 from citywx.sources import archive, delimited, store
 from citywx.sources.tables import read_table_stream
-from citywx.sources.topic import publish_reports
+from citywx.sources.topic import FILES_PER_TRIGGER, publish_reports
 from citywx.streaming import report_stream
 
 HOT_COMMUNITY = "NORTH POINT GATE"
@@ -279,7 +279,7 @@ def _stream_reports(spark: SparkSession, data_dir: str) -> str:
     """Consume the report topic table to the end under a fresh checkpoint;
     returns the root holding the increments."""
     root = new_run_folder(spark, "stream")
-    source = read_table_stream(spark, data_dir, "report_messages", MESSAGE_SCHEMA)
+    source = read_table_stream(spark, data_dir, "report_messages", MESSAGE_SCHEMA, FILES_PER_TRIGGER)
     report_stream.run_report_stream(source, root, f"{root}/checkpoint")
     return root
 

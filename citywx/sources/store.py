@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +43,20 @@ def publish_view(df: DataFrame, root: str, name: str, keys: list[str], global_or
     version = new_version()
     ordered = df.orderBy(*keys) if global_order else df.sortWithinPartitions(*keys)
     ordered.write.mode("errorifexists").parquet(f"{view_path(root, name)}/version={version}")
-    spark = df.sparkSession
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(published_path(root, name))
+    announce_version(df.sparkSession, root, name, version)
     return version
 
 
+def announce_version(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Enter a finished version in the list that readers go by."""
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(published_path(root, name))
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """The newest finished version of ``name``, if there is one."""
+    return read_if_written(spark, published_path(root, name), "version string").agg(F.max("version")).first()[0]
+
+
 def read_view_version(spark: SparkSession, root: str, name: str, version: str) -> DataFrame:
     """One given version of view ``name``."""
     return spark.read.parquet(f"{view_path(root, name)}/version={version}")
@@ -54,8 +64,17 @@ def read_view_version(spark: SparkSession, root: str, name: str, version: str) -
 
 def read_view(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest published version of view ``name``."""
-    latest = spark.read.schema("version string").parquet(published_path(root, name)).agg(F.max("version")).first()[0]
-    return read_view_version(spark, root, name, latest)
+    return read_view_version(spark, root, name, latest_version(spark, root, name))
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows stored at ``path``; none if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def lookup(view: DataFrame, columns: list[str] | None = None, **key_values) -> DataFrame:

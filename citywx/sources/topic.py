@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citywx.schemas import MESSAGE_SCHEMA
 
+# What one micro-batch takes at most; the rest of a backlog waits for the next ones.
+OFFSETS_PER_TRIGGER = 20_000_000
+FILES_PER_TRIGGER = 200
+
 
 def publish_reports(values: DataFrame, fmt: str = "kafka", options: dict | None = None) -> None:
     """Send each ``value`` as one unkeyed message."""
@@ -24,10 +28,14 @@ def publish_reports(values: DataFrame, fmt: str = "kafka", options: dict | None
 
 def read_report_stream(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
                        path: str | None = None) -> DataFrame:
-    """The topic as a stream of (partition, offset, value, timestamp)."""
+    """The topic as a stream of (partition, offset, value, timestamp).
+
+    ``options`` are those of the source and may set other limits per trigger.
+    """
     options = dict(options or {})
     if fmt == "kafka":
-        raw = spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**options).load()
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": OFFSETS_PER_TRIGGER}
+        raw = spark.readStream.format("kafka").options(**{**defaults, **options}).load()
         return raw.selectExpr("CAST(value AS STRING) AS value", "partition", "offset", "timestamp")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**{"maxFilesPerTrigger": FILES_PER_TRIGGER, **options})
     return reader.format(fmt).load(path).select("value", "partition", "offset", "timestamp")

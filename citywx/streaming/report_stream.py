@@ -3,45 +3,49 @@
 Each message is identified by (partition, offset).  The query consumes the
 topic under a checkpoint and hands every micro-batch to ``foreachBatch``,
 which first drops redeliveries: copies inside the batch collapse in a
-``distinct`` (combined in each task before any shuffle, so one message
-delivered many times never piles up in one task), and messages already seen
-in earlier micro-batches are removed by an anti-join with the ledger of
-message ids those batches stored.  The ledger is read only within the
-batch's offset range of each topic partition, which Parquet statistics
-prune to the few files that can overlap.  The batch then decodes its new
-messages once and appends, for that batch:
+grouping that is combined in each task before any shuffle, so one message
+delivered many times never piles up in one task, and messages stored by
+other micro-batches are removed by an anti-join with the ledger of message
+ids.  The ledger is read only within the batch's offset range of each topic
+partition, which Parquet statistics prune to the few files that can overlap.
+The batch then decodes its new messages once and appends, for that batch:
 
 * community-year increments,
 * type-weather increments,
 * quarantined messages with their reject reason,
 * message counts per hour of message time (decoded and rejected),
-* the ids of its new messages (the ledger).
-
-Every row written carries the micro-batch id and an attempt label.  If a
-micro-batch is executed again after a failure, it appends a second attempt
-with identical content; readers keep only the newest attempt of each batch,
-so a replay adds nothing and nothing has to be deleted.  Increments live
-apart from the batch views, so refreshing the views leaves them intact; a
-reset is recorded as a marker and readers ignore increments written before it.
-
-A replayed micro-batch compares itself only with the ledger of earlier batch
-ids, so it finds the same new messages again.  There is no watermark on the
-report's stated year: a report for an old year counts whenever it arrives.
+* the ids of its new messages (the ledger),
+* last, an audit row, which makes all of the above count.
+
+Every row written carries the id of the streaming query, the micro-batch and
+an attempt label.  Readers keep the newest audited attempt of each
+micro-batch, so a micro-batch that runs again after a failure adds nothing,
+an unfinished one counts for nothing, and nothing has to be deleted.  A query
+that starts over under a new checkpoint has a new id: it compares itself with
+all that its predecessors stored, and adds only what they did not.
+
+Increments live apart from the batch views, so refreshing the views leaves
+them intact; a reset is recorded as a marker and readers ignore increments
+written before it.  ``compact_increments`` rewrites the many small files of
+an old stream as few large ones.
+
+There is no watermark on the report's stated year: a report for an old year
+counts whenever it arrives.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+from concurrent.futures import Future
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citywx.operators import deltas, messages
+from citywx.sources import store
 from citywx.sources.store import new_version
 
-INCREMENT_TABLES = ("community_year", "type_weather", "rejects", "arrivals")
-AUDIT_SCHEMA = ("batch_id bigint, attempt string, received bigint, copies_in_batch bigint, "
-                "seen_before bigint, new_messages bigint, accepted bigint, rejected bigint")
 INCREMENT_KEYS = {
     "community_year": ["community", "year"],
     "type_weather": ["primary_type"],
@@ -52,10 +56,33 @@ INCREMENT_COUNTS = {
     "type_weather": deltas.TYPE_WEATHER_COUNTS,
     "arrivals": ("messages", "accepted", "rejected"),
 }
+ATTEMPT = ["stream", "batch_id", "attempt"]
+ATTEMPT_SCHEMA = "stream string, batch_id bigint, attempt string"
+TABLE_SCHEMAS = {
+    "community_year": "community string, year int, " + ", ".join(f"{c} bigint" for c in deltas.COMMUNITY_YEAR_COUNTS),
+    "type_weather": "primary_type string, " + ", ".join(f"{c} bigint" for c in deltas.TYPE_WEATHER_COUNTS),
+    "rejects": "partition int, offset bigint, value string, reason string",
+    "arrivals": "window_start timestamp, messages bigint, accepted bigint, rejected bigint",
+    "ledger": "partition int, offset bigint",
+    "audit": "received bigint, copies_in_batch bigint, seen_before bigint, new_messages bigint, "
+             "accepted bigint, rejected bigint",
+}
+# Aggregates of a micro-batch have at most one row per message: this many go to a file.
+ROWS_PER_FILE = 1_000_000
+
+
+def increments_folder(spark: SparkSession, root: str) -> str:
+    """The folder of the increments in use: that of the newest compaction, if any."""
+    return f"{root.rstrip('/')}/increments/{store.latest_version(spark, root, 'increments') or 'first'}"
+
+
+def _stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return store.read_if_written(spark, f"{folder}/{table}", f"{TABLE_SCHEMAS[table]}, {ATTEMPT_SCHEMA}")
 
 
-def increments_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/increments/{table}"
+def _newest_attempts(audit: DataFrame) -> DataFrame:
+    """The attempt that counts of each micro-batch."""
+    return audit.groupBy("stream", "batch_id").agg(F.max("attempt").alias("attempt"))
 
 
 def utc_hour_start(ts: Column) -> Column:
@@ -67,87 +94,75 @@ def hourly_arrivals(classified: DataFrame) -> DataFrame:
     """Messages per UTC hour of message time, split by decode outcome."""
     return classified.groupBy(utc_hour_start(F.col("timestamp")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("long").alias("accepted"),
-        F.sum(F.when(F.col("reason").isNull(), 0).otherwise(1)).cast("long").alias("rejected"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
 
 
 class IncrementWriter:
-    """The ``foreachBatch`` function of the report stream."""
+    """The ``foreachBatch`` function of the report stream.
 
-    def __init__(self, root: str):
+    ``stream_id`` tells the id of the streaming query, which a query keeps
+    for as long as it keeps its checkpoint.
+    """
+
+    def __init__(self, root: str, stream_id: Callable[[], str] = lambda: "unnamed"):
         self.root = root
+        self.stream_id = stream_id
 
-    def _unseen(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        """Messages of ``fresh`` that no earlier micro-batch stored."""
+    def _unseen(self, fresh: DataFrame, folder: str, batch_id: int) -> DataFrame:
+        """Messages of ``fresh`` that no other micro-batch stored before this one."""
         spark = fresh.sparkSession
-        try:
-            ledger = spark.read.parquet(increments_path(self.root, "ledger"))
-        except AnalysisException:
-            return fresh
         # One row per topic partition in the batch: a bounded, small collect.
         bounds = fresh.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()
         in_range = F.lit(False)
         for partition, low, high in bounds:
             in_range = in_range | ((F.col("partition") == partition) & F.col("offset").between(low, high))
+        others = (F.col("stream") != self.stream_id()) | (F.col("batch_id") < batch_id)
         seen = (
-            ledger.filter((F.col("batch_id") < batch_id) & in_range)
-            .select("partition", "offset").distinct()
+            _stored(spark, folder, "ledger").filter(in_range & others)
+            .join(_newest_attempts(_stored(spark, folder, "audit").filter(others)), ATTEMPT, "left_semi")
+            .select("partition", "offset")
         )
         return fresh.join(seen, ["partition", "offset"], "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = new_version()
+        spark = batch.sparkSession
+        folder = increments_folder(spark, self.root)
+        labels = {"stream": F.lit(self.stream_id()), "batch_id": F.lit(batch_id).cast("long"),
+                  "attempt": F.lit(new_version())}
+
+        def append(df: DataFrame, table: str) -> None:
+            df.withColumns(labels).write.mode("append").parquet(f"{folder}/{table}")
+
         # Copies collapse while being counted: a hash aggregate combined in each task.
         fresh = (
             batch.groupBy("partition", "offset", "value", "timestamp")
             .agg(F.count(F.lit(1)).alias("_copies"))
             .persist()
         )
-        new = self._unseen(fresh.drop("_copies"), batch_id)
-        classified = messages.classify_messages(new).persist()
+        classified = messages.classify_messages(self._unseen(fresh.drop("_copies"), folder, batch_id)).persist()
         try:
-            received, distinct = fresh.agg(F.sum("_copies"), F.count(F.lit(1))).first()
-            self._audit(batch_id, attempt, received or 0, distinct, classified)
+            received, distinct = fresh.agg(F.coalesce(F.sum("_copies"), F.lit(0)), F.count(F.lit(1))).first()
+            new, accepted = classified.agg(F.count(F.lit(1)), F.count_if(F.col("reason").isNull())).first()
             reports = classified.filter(F.col("reason").isNull())
-            outputs = {
+            aggregates = {
                 "community_year": deltas.community_year_deltas(reports),
                 "type_weather": deltas.type_weather_deltas(reports),
-                "rejects": classified.filter(F.col("reason").isNotNull())
-                .select("partition", "offset", "value", "reason"),
                 "arrivals": hourly_arrivals(classified),
-                "ledger": classified.select("partition", "offset").sortWithinPartitions("partition", "offset"),
             }
-            for table, df in outputs.items():
-                tagged = df.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
-                if table in INCREMENT_KEYS:
-                    # Aggregates hold one row per key of the batch: one file.
-                    tagged = tagged.coalesce(1)
-                (
-                    tagged.write.mode("append")
-                    .partitionBy("batch_id")
-                    .parquet(increments_path(self.root, table))
-                )
+            for table, df in aggregates.items():
+                append(df.coalesce(1 + new // ROWS_PER_FILE), table)
+            append(classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"),
+                   "rejects")
+            append(classified.select("partition", "offset").sortWithinPartitions("partition", "offset"), "ledger")
+            audit = {"received": received, "copies_in_batch": received - distinct, "seen_before": distinct - new,
+                     "new_messages": new, "accepted": accepted, "rejected": new - accepted}
+            append(spark.range(1).select(*[F.lit(n).cast("long").alias(c) for c, n in audit.items()]), "audit")
         finally:
             classified.unpersist()
             fresh.unpersist()
 
-    def _audit(self, batch_id: int, attempt: str, received: int, distinct: int, classified: DataFrame) -> None:
-        """One row per micro-batch attempt: what arrived and what was kept."""
-        new_messages = F.count(F.lit(1))
-        accepted = F.coalesce(F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)), F.lit(0))
-        audit = classified.agg(new_messages.alias("new_messages"), accepted.alias("accepted")).select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(attempt).alias("attempt"),
-            F.lit(received).cast("long").alias("received"),
-            F.lit(received - distinct).cast("long").alias("copies_in_batch"),
-            (F.lit(distinct) - F.col("new_messages")).cast("long").alias("seen_before"),
-            F.col("new_messages").cast("long"),
-            F.col("accepted").cast("long"),
-            (F.col("new_messages") - F.col("accepted")).cast("long").alias("rejected"),
-        )
-        audit.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(increments_path(self.root, "audit"))
-
 
 def start_report_stream(messages_stream: DataFrame, root: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
@@ -157,12 +172,15 @@ def start_report_stream(messages_stream: DataFrame, root: str, checkpoint: str,
     otherwise it runs on ``processing_time`` triggers until stopped.
     """
     src = messages_stream.select("partition", "offset", "value", "timestamp")
-    writer = src.writeStream.foreachBatch(IncrementWriter(root)).option("checkpointLocation", checkpoint)
+    query_id: Future[str] = Future()  # known once the query has started
+    writer = src.writeStream.foreachBatch(IncrementWriter(root, query_id.result)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = writer.start()
+    query_id.set_result(query.id)
+    return query
 
 
 def run_report_stream(messages_stream: DataFrame, root: str, checkpoint: str) -> None:
@@ -173,44 +191,45 @@ def run_report_stream(messages_stream: DataFrame, root: str, checkpoint: str) ->
         raise query.exception()
 
 
-def reset_increments(spark: SparkSession, root: str) -> str:
-    """Record a reset: increments written before it are ignored from now on."""
-    marker = new_version()
-    spark.createDataFrame([(marker,)], "reset string").coalesce(1).write.mode("append").parquet(
-        f"{root.rstrip('/')}/increments/_resets")
-    return marker
+def compact_increments(spark: SparkSession, root: str) -> str:
+    """Rewrite the stored increments as few large files, while no stream runs.
+
+    Readers and later streams use the new folder and never list the old one,
+    which is left for its owner to delete.  Micro-batches stay apart, so one
+    that is replayed afterwards still replaces its own earlier attempt.
+    """
+    old, version = increments_folder(spark, root), new_version()
+    audit = _stored(spark, old, "audit")
+    for table in TABLE_SCHEMAS:
+        rows = _stored(spark, old, table)
+        if table != "audit":
+            rows = rows.join(_newest_attempts(audit), ATTEMPT, "left_semi")
+        if table == "ledger":  # sorted, so that a micro-batch reads only the files around its offsets
+            rows = rows.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+        else:
+            rows = rows.hint("rebalance")
+        rows.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/increments/{version}/{table}")
+    store.announce_version(spark, root, "increments", version)
+    return version
 
 
-def _latest_reset(spark: SparkSession, root: str) -> str | None:
-    path = f"{root.rstrip('/')}/increments/_resets"
-    try:
-        return spark.read.parquet(path).agg(F.max("reset")).first()[0]
-    except AnalysisException:
-        return None
+def _resets_path(root: str) -> str:
+    return f"{root.rstrip('/')}/increments/_resets"
 
 
-def _empty(spark: SparkSession, table: str) -> DataFrame:
-    schemas = {
-        "community_year": "community string, year int, " + ", ".join(
-            f"{c} bigint" for c in deltas.COMMUNITY_YEAR_COUNTS),
-        "type_weather": "primary_type string, " + ", ".join(f"{c} bigint" for c in deltas.TYPE_WEATHER_COUNTS),
-        "rejects": "partition int, offset bigint, value string, reason string",
-        "arrivals": "window_start timestamp, messages bigint, accepted bigint, rejected bigint",
-    }
-    return spark.createDataFrame([], schemas[table])
+def reset_increments(spark: SparkSession, root: str) -> str:
+    """Record a reset: increments written before it are ignored from now on."""
+    marker = new_version()
+    spark.range(1).select(F.lit(marker).alias("reset")).write.mode("append").parquet(_resets_path(root))
+    return marker
 
 
 def stored_increment_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Rows of the newest attempt of every micro-batch since the last reset."""
-    try:
-        rows = spark.read.parquet(increments_path(root, table))
-    except AnalysisException:
-        return _empty(spark, table)
-    reset = _latest_reset(spark, root)
-    if reset is not None:
-        rows = rows.filter(F.col("attempt") > F.lit(reset))
-    newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(newest, ["batch_id", "attempt"], "inner").drop("batch_id", "attempt")
+    """Rows of the attempt that counts of every micro-batch since the last reset."""
+    folder = increments_folder(spark, root)
+    reset = store.read_if_written(spark, _resets_path(root), "reset string").agg(F.max("reset")).first()[0]
+    newest = _newest_attempts(_stored(spark, folder, "audit")).filter(F.col("attempt") > F.lit(reset or ""))
+    return _stored(spark, folder, table).join(newest, ATTEMPT, "left_semi").drop(*ATTEMPT)
 
 
 def read_increments(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -224,18 +243,17 @@ def read_increments(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def read_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per micro-batch: the newest attempt's counts and how many attempts wrote it.
+    """Per micro-batch: the newest attempt's counts and how many attempts finished.
 
     received = rows delivered, copies_in_batch = redelivered copies within
     the batch, seen_before = messages already counted by an earlier batch,
-    new_messages = accepted + rejected.
+    new_messages = accepted + rejected.  Batches of a query that started over
+    under a new checkpoint are numbered anew and listed beside the old ones.
     """
-    try:
-        rows = spark.read.parquet(increments_path(root, "audit"))
-    except AnalysisException:
-        return spark.createDataFrame([], AUDIT_SCHEMA).drop("attempt").withColumn("attempts", F.lit(0).cast("long"))
-    per_batch = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"),
-                                             F.countDistinct("attempt").alias("attempts"))
-    return rows.join(per_batch, ["batch_id", "attempt"], "inner").select(
-        F.col("batch_id").cast("long"), "received", "copies_in_batch", "seen_before", "new_messages", "accepted",
-        "rejected", F.col("attempts").cast("long"))
+    counts = ["received", "copies_in_batch", "seen_before", "new_messages", "accepted", "rejected"]
+    newest = F.max(F.struct("attempt", *counts))
+    return (
+        _stored(spark, increments_folder(spark, root), "audit").groupBy("stream", "batch_id")
+        .agg(newest.alias("_newest"), F.count(F.lit(1)).alias("attempts"))
+        .select("batch_id", *[f"_newest.{c}" for c in counts], "attempts")
+    )

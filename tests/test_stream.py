@@ -118,3 +118,55 @@ def test_audit_records_copies_earlier_messages_and_attempts(spark, tmp_path):
     writer(second, 1)
     got = sorted(tuple(r) for r in report_stream.read_audit(spark, root).collect())
     assert got == [(0, 3, 1, 0, 2, 1, 1, 1), (1, 2, 0, 1, 1, 1, 0, 2)]
+
+
+REPORT = "3,8,2015,14,THEFT,LOOP,35.0,0,0,0,0,0,0,1"  # made up for the tests
+
+
+def _thefts(spark, root):
+    return [r["count"] for r in report_stream.read_increments(spark, root, "type_weather").collect()]
+
+
+def _messages(spark, offsets):
+    return spark.createDataFrame([(0, o, REPORT, None) for o in offsets],
+                                 "partition int, offset bigint, value string, timestamp timestamp")
+
+
+def test_new_checkpoint_on_old_increments_counts_nothing_twice(spark, tmp_path):
+    root, src = str(tmp_path / "root"), str(tmp_path / "src")
+    _messages(spark, [1, 2]).write.parquet(src)
+    report_stream.run_report_stream(_source(spark, src), root, str(tmp_path / "first"))
+    report_stream.run_report_stream(_source(spark, src), root, str(tmp_path / "second"))
+    assert _thefts(spark, root) == [2]
+    _messages(spark, [2, 3]).write.mode("append").parquet(src)
+    report_stream.run_report_stream(_source(spark, src), root, str(tmp_path / "second"))
+    assert _thefts(spark, root) == [3]
+
+
+def test_compaction_changes_no_totals_and_survives_a_replay(spark, tmp_path):
+    root = str(tmp_path / "root")
+    writer = report_stream.IncrementWriter(root)
+    writer(_messages(spark, [1, 2]), 0)
+    writer(_messages(spark, [2, 3]), 1)
+    audit = rows_of(report_stream.read_audit(spark, root))
+    report_stream.compact_increments(spark, root)
+    assert _thefts(spark, root) == [3]
+    assert rows_of(report_stream.read_audit(spark, root)) == audit
+    writer(_messages(spark, [2, 3]), 1)
+    writer(_messages(spark, [1, 4]), 2)
+    assert _thefts(spark, root) == [4]
+
+
+def test_unfinished_micro_batch_counts_for_nothing(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "root")
+
+    def lost(classified):
+        return classified.select(F.raise_error(F.lit("executor lost")).cast("timestamp").alias("window_start"))
+
+    with monkeypatch.context() as broken:
+        broken.setattr(report_stream, "hourly_arrivals", lost)
+        with pytest.raises(Exception, match="executor lost"):
+            report_stream.IncrementWriter(root, lambda: "old")(_messages(spark, [1]), 0)
+    assert _thefts(spark, root) == []
+    report_stream.IncrementWriter(root, lambda: "new")(_messages(spark, [1]), 0)
+    assert _thefts(spark, root) == [1]
