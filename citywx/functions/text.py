@@ -29,14 +29,19 @@ def plain_integer_text(c: Column) -> Column:
 def shortest_double_text(c: Column) -> Column:
     """A double as the shortest decimal text that reads back to it ('35.0', '101.5').
 
-    Spark renders doubles with Java's algorithm, which switches to an
-    exponent outside [1e-3, 1e7); such values are rewritten in plain form
-    through a decimal so the text stays a plain decimal number.
+    Spark writes doubles outside [1e-3, 1e7) with an exponent; there the
+    decimal point is moved within the text, so no digit is lost.
     """
     s = c.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(s.contains("E"), plain).otherwise(s)
+    sign = F.when(s.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.substring_index(s, "E", 1), "[-.]", "")
+    exponent = F.substring_index(s, "E", -1).try_cast("int")
+    whole = F.rpad(digits, F.greatest(F.length(digits), exponent + 1), "0")
+    large = F.concat(F.substring(whole, F.lit(1), exponent + 1), F.lit("."),
+                     F.rpad(F.substring(whole, exponent + 2, F.length(whole)),
+                            F.greatest(F.length(whole) - exponent - 1, F.lit(1)), "0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), F.regexp_replace(digits, "0+$", ""))
+    return F.when(s.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(s)
 
 
 def display_key(name: Column, year: Column) -> Column:

@@ -1,7 +1,7 @@
 """Approximate statistics that stay mergeable across tasks.
 
-Both use sketches Spark combines partially (HyperLogLog++ and the
-Greenwald-Khanna quantile summary), so a type holding a large share of the
+Both use sketches Spark combines partially (a HyperLogLog sketch that is
+near-exact for small sets, and the Greenwald-Khanna quantile summary), so a type holding a large share of the
 incidents is summarised inside each task before any shuffle.
 """
 
@@ -10,20 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 1%, so a 5%
-# error bound sits five deviations out.
-DISTINCT_RSD = 0.01
+# Buckets of the distinct-count sketch as a power of two: a standard error of
+# 0.8%, so a 5% error bound sits six deviations out.
+DISTINCT_LOG_BUCKETS = 14
 # Accuracy of the quantile summary: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_blocks_per_type(incidents_with_block: DataFrame) -> DataFrame:
     """Per raw type: exact incident count and estimated distinct blocks."""
-    est = F.approx_count_distinct("block", rsd=DISTINCT_RSD)
+    # The sketch passes over empty text, which is a block like any other here.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col("block")), DISTINCT_LOG_BUCKETS)
     return incidents_with_block.groupBy("primary_type").agg(
         F.count(F.lit(1)).alias("incidents"),
-        F.when(F.count("block") > 0, F.greatest(est, F.lit(1))).otherwise(F.lit(0)).cast("long")
-        .alias("distinct_blocks"),
+        F.hll_sketch_estimate(sketch).alias("distinct_blocks"),
     )
 
 

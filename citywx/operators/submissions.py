@@ -48,7 +48,7 @@ def validate_posts(posts: DataFrame,
         "*",
         *[F.trim(F.col(c)).try_cast("long").alias(f"_{c}") for c in INTEGER_FIELDS],
         F.trim(F.col("temperature")).try_cast("double").alias("_temperature"),
-        *[F.coalesce(F.trim(F.col(f)).try_cast("int"), F.lit(0)).alias(f"_{f}") for f in FLAGS],
+        *[F.coalesce(F.trim(F.col(f)).try_cast("long"), F.lit(0)).alias(f"_{f}") for f in FLAGS],
         blank.alias("_blank"),
         bad_number.alias("_bad_number"),
     )

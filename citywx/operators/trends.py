@@ -12,13 +12,17 @@ def year_over_year(view: DataFrame, keys: list[str], count_col: str) -> DataFram
     """Per key and year: the count, the previous year's (0 if absent), the
     change and the change in percent (null when the previous is 0).
 
-    A self-join on (key, year - 1) over the view, which holds one row per
-    key and year, so no window has to hold a whole key's history.
+    A key without a name has no previous year.  The view holds one row per
+    key and year, so a window holds as many rows as there are years, and the
+    rows behind the view are read once.
     """
-    prev = view.select(*keys, (F.col("year") + 1).alias("year"), F.col(count_col).alias("previous"))
-    joined = view.select(*keys, "year", count_col).join(prev, keys + ["year"], "left")
+    history = Window.partitionBy(*keys).orderBy("year")
+    follows = F.lag("year").over(history) == F.col("year") - 1
+    for key in keys:
+        follows = follows & F.col(key).isNotNull()
+    counts = view.select(*keys, "year", count_col, F.when(follows, F.lag(count_col).over(history)).alias("previous"))
     previous = F.coalesce(F.col("previous"), F.lit(0)).cast("long")
-    return joined.select(
+    return counts.select(
         *keys, "year", F.col(count_col).cast("long").alias(count_col),
         previous.alias("previous"),
         (F.col(count_col) - previous).cast("long").alias("change"),

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from citywx.functions import parse
-from citywx.operators import enrich
+from citywx.functions import parse, text
+from citywx.operators import approx, enrich, submissions, trends
 from citywx.schemas import FLAGS
 from citywx.sources import store
 from citywx.sources.delimited import read_delimited, write_delimited
@@ -39,3 +39,35 @@ def test_unfinished_version_is_not_served(spark, tmp_path):
     store.publish_view(spark.range(5), root, "v", ["id"])
     spark.range(2).write.parquet(f"{store.view_path(root, 'v')}/version={store.new_version()}")
     assert store.read_view(spark, root, "v").count() == 5
+
+
+def test_doubles_as_plain_text_read_back(spark):
+    expected = {35.0: "35.0", -0.5: "-0.5", 1e20: "100000000000000000000.0", 12345678.901: "12345678.901", 1e7: "10000000.0",
+                -1.5e-5: "-0.000015", 0.00001234567890123456: "0.00001234567890123456", 1e-4: "0.0001", None: None}
+    rows = spark.createDataFrame([(x,) for x in expected], "x double")
+    got = {r[0]: r[1] for r in rows.select("x", text.shortest_double_text(F.col("x"))).collect()}
+    assert got == expected
+    assert all(float(t) == x for x, t in got.items() if t)
+
+
+def test_large_flag_is_sent_as_given(spark):
+    # A made-up form post.
+    post = {"post_id": 1, "month": "3", "day": "8", "year": "2015", "hour": "14", "crime_type": "THEFT", "community": "LOOP",
+            "temperature": "100000000000000000000", **dict.fromkeys(FLAGS, "0"), FLAGS[0]: "99999999999"}
+    value = submissions.report_messages_of_posts(submissions.validate_posts(spark.createDataFrame([post]))).first()["value"]
+    assert value.split(",")[6:8] == ["100000000000000000000.0", "99999999999"] and len(value.split(",")) == 14
+
+
+def test_small_sets_are_counted_exactly(spark):
+    rows = spark.range(400 * 15).selectExpr("cast(id % 400 as string) primary_type", "if(id < 400, '', cast(id as string)) block")
+    got = approx.approx_distinct_blocks_per_type(rows)
+    assert [tuple(r) for r in got.select("incidents", "distinct_blocks").distinct().collect()] == [(15, 15)]
+
+
+def test_year_over_year_skips_gaps_and_unnamed_keys(spark):
+    view = spark.createDataFrame([("A", 2010, 4), ("A", 2011, 6), ("A", 2013, 3), (None, 2010, 1), (None, 2011, 2)],
+                                 "k string, year int, n long")
+    got = {(r["k"], r["year"]): (r["previous"], r["change"], r["pct_change"])
+           for r in trends.year_over_year(view, ["k"], "n").collect()}
+    assert got == {("A", 2010): (0, 4, None), ("A", 2011): (4, 2, 50.0), ("A", 2013): (0, 3, None),
+                   (None, 2010): (0, 1, None), (None, 2011): (0, 2, None)}
