@@ -2,6 +2,7 @@
 
     spark-submit --py-files citywx.zip -m citywx job community_report /data/raw --show 20
     python -m citywx refresh /data/raw /shared/citywx
+    python -m citywx refresh-files /in/incidents /in/weather /in/stations.txt /in/communities.csv /shared/citywx
     python -m citywx stream /data/topic /shared/citywx /shared/citywx/checkpoints/reports
     python -m citywx stream reports /shared/citywx /shared/citywx/checkpoints/reports --kafka broker:9092
     python -m citywx compact /shared/citywx
@@ -39,6 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     ref.add_argument("data_dir")
     ref.add_argument("root")
     ref.add_argument("--reset-stream-increments", action="store_true")
+    delivered = sub.add_parser("refresh-files", help="recompute all views from the files as delivered")
+    for name, text in (("incidents", "the incident CSV"), ("weather", "the folder of daily weather files"),
+                       ("stations", "the station list"), ("communities", "the community CSV"), ("root", None)):
+        delivered.add_argument(name, help=text)
     stream = sub.add_parser("stream", help="consume the report topic into increments")
     stream.add_argument("source", help="a folder of topic files, or the topic's name with --kafka")
     stream.add_argument("root")
@@ -67,6 +72,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh":
         refresh.refresh_all_views(spark, args.data_dir, args.root,
                                   reset_stream_increments=args.reset_stream_increments).show()
+    elif args.command == "refresh-files":
+        refresh.refresh_from_files(spark, args.incidents, args.weather, args.stations, args.communities,
+                                   args.root).show(truncate=False)
     elif args.command == "stream":
         if args.kafka:
             options = {"kafka.bootstrap.servers": args.kafka, "subscribe": args.source}

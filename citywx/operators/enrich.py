@@ -37,7 +37,7 @@ def with_clear_flag(df: DataFrame) -> DataFrame:
     return df.withColumn("clear", all_zero.cast("int"))
 
 
-def _exact_mean(name: str) -> Column:
+def exact_mean(name: str) -> Column:
     """The mean of measures written with few decimals: summed as decimals, so
     it depends neither on the order of the rows nor on binary rounding."""
     return (F.sum(F.col(name).cast("decimal(18,6)")).cast("double") / F.count(name)).alias(name)
@@ -54,9 +54,9 @@ def daily_weather(pairs: DataFrame) -> DataFrame:
         with_clear_flag(pairs)
         .groupBy("date")
         .agg(
-            _exact_mean("mean_temperature"),
-            _exact_mean("mean_visibility"),
-            _exact_mean("mean_wind_speed"),
+            exact_mean("mean_temperature"),
+            exact_mean("mean_visibility"),
+            exact_mean("mean_wind_speed"),
             *[F.max(f).cast("int").alias(f) for f in FLAGS + ("clear",)],
         )
     )

@@ -152,7 +152,7 @@ def weather_file_lines(lines: DataFrame) -> DataFrame:
     """Lines of files named like weather files, without each file's header.
 
     ``lines`` has file_name, line and, when known, line_no (0 for a header).
-    Readers of the raw files drop headers themselves and give no line_no.
+    Without line_no the headers are taken to be gone already.
     """
     kept = lines.filter(F.col("file_name").rlike(WEATHER_FILE_NAME))
     if "line_no" in lines.columns:
@@ -225,18 +225,20 @@ def drop_missing_measurements(observations: DataFrame) -> DataFrame:
 # Dimensions
 # --------------------------------------------------------------------------
 
-def parse_station_lines(lines: DataFrame) -> DataFrame:
+def parse_station_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Station list lines to (code, name, long_name).
 
     A line is kept when its 0-based index 10 is a space and index 7 is not:
-    a call sign of up to three characters.  Names keep their padding.
+    a call sign of up to three characters.  Names keep their padding, and
+    further columns named in ``keep`` stay.
     """
     line = F.col("line")
-    keep = (F.length(line) >= 11) & (F.substring(line, 11, 1) == " ") & (F.substring(line, 8, 1) != " ")
-    return lines.filter(keep).select(
+    listed = (F.length(line) >= 11) & (F.substring(line, 11, 1) == " ") & (F.substring(line, 8, 1) != " ")
+    return lines.filter(listed).select(
         to_int(fixed_width(line, 0, 6), allow_spaces=True).alias("code"),
         fixed_width(line, 7, 10).alias("name"),
         fixed_width(line, 14, 33).alias("long_name"),
+        *keep,
     )
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citywx.operators import (
-    approx, deltas, enrich, ingest, master, messages, models, quality, reports, submissions, trends, views,
+    answers, approx, deltas, enrich, ingest, master, messages, models, quality, reconcile, reports, station_weather,
+    submissions, trends, views,
 )
+from citywx.plans import deliveries
 from citywx.plans import ingest as plan_ingest
 from citywx.plans import refresh
 from citywx.plans.inputs import CityData
@@ -23,7 +25,7 @@ from citywx.schemas import CITY, DAILY_WEATHER_SCHEMA, MESSAGE_SCHEMA, REPORT_FI
 from citywx.session import new_run_folder
 from citywx.sources import archive, delimited, store
 from citywx.sources.tables import read_table_stream
-from citywx.sources.topic import FILES_PER_TRIGGER, publish_reports
+from citywx.sources.topic import FILES_PER_TRIGGER, publish_reports, read_report_stream
 from citywx.streaming import report_stream
 
 HOT_COMMUNITY = "NORTH POINT GATE"
@@ -94,6 +96,18 @@ def incident_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.version_history(master.versioned_incidents(d.incidents(extra=("updated_on",))))
 
 
+def apply_incident_delivery(spark: SparkSession, data_dir: str, cut: str = "2016-01-01 00:00:00") -> DataFrame:
+    """Merge the incidents updated from ``cut`` (UTC) on into a master made of the
+    earlier ones; returns the counts per community and year before and after."""
+    d = CityData(spark, data_dir)
+    rows = d.stage("versioned_incidents", lambda: master.versioned_incidents(d.incidents(extra=("updated_on",))))
+    late = F.col("updated_on") >= F.lit(f"{cut}Z").cast("timestamp")
+    root = new_run_folder(spark, "master")
+    first, second = [deliveries.apply_delivery(spark, root, rows.filter(part), d.communities()) for part in (~late, late)]
+    return deliveries.count_changes(deliveries.delivery_counts(spark, root, first),
+                                    deliveries.delivery_counts(spark, root, second))
+
+
 # ----------------------------------------------------------------------------
 # Enrichment (staged inputs of the views)
 # ----------------------------------------------------------------------------
@@ -119,6 +133,14 @@ def build_incident_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.stage(d.incident_weather(), d.run_folder, "incident_weather")
 
 
+def incident_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents with the weather of the nearest station that reported that day."""
+    d = CityData(spark, data_dir)
+    # Read twice, for the map cells and for the incidents themselves: parse once.
+    return station_weather.nearest_station_weather(
+        d.stage_incidents(), d.observations(), station_weather.station_positions(d.raw("station_lines")))
+
+
 def stage_delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather written as headerless comma text and read back by position."""
     d = CityData(spark, data_dir)
@@ -351,6 +373,32 @@ def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.answer_requests(requests, cy, tw, baseline, YEARS, report_rows=delivered)
 
 
+def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged report request answered in full, line by line, from the
+    published views and the stream's stored increments.
+
+    Requests that ask for no report are stored with an error for their senders.
+    """
+    root = new_run_folder(spark, "serving")
+    refresh.refresh_all_views(spark, data_dir, root)
+    source = read_table_stream(spark, data_dir, "report_messages", MESSAGE_SCHEMA, FILES_PER_TRIGGER)
+    report_stream.run_report_stream(source, root, f"{root}/checkpoint")
+    served = refresh.views_with_increments(spark, root)
+    requests = CityData(spark, data_dir).raw("report_requests")
+    store.stage(answers.request_errors(requests), root, "request_errors")
+    return answers.answer_lines(requests, served["community_year"], served["type_weather"], served["city_baseline"],
+                                YEARS)
+
+
+def reconcile_reports_with_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that official incidents also cover, and the counts without them."""
+    d = CityData(spark, data_dir)
+    categories = d.stage("incident_categories", d.incident_categories)
+    reported = d.stage("decoded_reports", lambda: _decoded(d))
+    current = deltas.current_community_year(views.community_year(categories), deltas.community_year_deltas(reported))
+    return reconcile.corrected_counts(reconcile.covered_reports(reported, categories), current)
+
+
 # ----------------------------------------------------------------------------
 # Submissions
 # ----------------------------------------------------------------------------
@@ -366,15 +414,39 @@ def submit_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     topic sink in a run folder, with rejected posts and their reasons stored
     for their senders; returns (post_id, value)."""
     d = CityData(spark, data_dir)
-    validated = d.stage("validated_posts", lambda: submissions.validate_posts(d.raw("form_posts")))
-    # Rejected posts go back to their senders with the reason.
-    validated.filter(~F.col("accepted")).select("post_id", "reject_reason").write.mode("errorifexists").parquet(
-        f"{d.run_folder}/rejected_posts")
-    out = store.stage(submissions.report_messages_of_posts(validated), d.run_folder, "submitted")
+    out = _submitted_posts(d)
     publish_reports(out, "text", {"path": f"{d.run_folder}/topic"})
     return out
 
 
+def _submitted_posts(d: CityData) -> DataFrame:
+    """Messages of the accepted posts; rejected ones are stored with the reason, for their senders."""
+    validated = d.stage("validated_posts", lambda: submissions.validate_posts(d.raw("form_posts")))
+    store.stage(validated.filter(~F.col("accepted")).select("post_id", "reject_reason"), d.run_folder, "rejected_posts")
+    return store.stage(submissions.report_messages_of_posts(validated), d.run_folder, "submitted")
+
+
+def form_posts_to_views(spark: SparkSession, data_dir: str, kafka: dict | None = None) -> DataFrame:
+    """Submitted forms carried all the way: validated, published to the report
+    topic, consumed from it and added to the counts readers see.
+
+    ``kafka`` holds the options of an empty topic to write to (``topic``) and
+    read from (``subscribe``); without it a folder of the run stands in.
+    """
+    d = CityData(spark, data_dir)
+    fmt, options = ("kafka", kafka) if kafka else ("parquet", {"path": f"{d.run_folder}/topic"})
+    publish_reports(_submitted_posts(d), fmt, options)
+    source = read_report_stream(spark, fmt, kafka, options.get("path"))
+    report_stream.run_report_stream(source, d.run_folder, f"{d.run_folder}/checkpoint")
+    reported = report_stream.read_increments(spark, d.run_folder, "community_year")
+    batch = views.community_year(d.incident_categories()).select(
+        "community", "year", F.col("crime_count").alias("batch_count"))
+    batch_count = F.coalesce("batch_count", F.lit(0))
+    return reported.join(batch, ["community", "year"], "left").select(
+        "community", "year", batch_count.alias("batch_count"), F.col("crime_count").alias("reported"),
+        (batch_count + F.col("crime_count")).alias("crime_count"))
+
+
 # ----------------------------------------------------------------------------
 # Data quality
 # ----------------------------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citywx.operators import enrich, ingest
 from citywx.session import new_run_folder
+from citywx.sources import files
 from citywx.sources.store import stage
 from citywx.sources.tables import read_table
 
@@ -81,3 +82,21 @@ class CityData:
 
     def incident_weather(self) -> DataFrame:
         return enrich.incident_weather(self.incidents(), self.daily_weather)
+
+
+class DeliveredFiles(CityData):
+    """The same inputs as files in the form they are delivered in."""
+
+    def __init__(self, spark: SparkSession, incidents: str, weather: str, stations: str, communities: str,
+                 run_folder: str | None = None):
+        super().__init__(spark, weather, run_folder)
+        self._readers = {
+            "incident_records": (files.read_incident_csv, incidents),
+            "weather_lines": (files.read_weather_files, weather),
+            "station_lines": (files.read_station_lines, stations),
+            "community_names": (files.read_communities, communities),
+        }
+
+    def raw(self, name: str) -> DataFrame:
+        read, path = self._readers[name]
+        return read(self.spark, path)

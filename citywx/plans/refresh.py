@@ -11,12 +11,13 @@ apart from the views and survive, unless a reset is requested.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citywx.operators import deltas, enrich, views
-from citywx.plans.inputs import CityData
+from citywx.plans.inputs import CityData, DeliveredFiles
 from citywx.plans.ingest import ingest_incidents, ingest_weather
 from citywx.schemas import CITY
 from citywx.sources import store
@@ -38,25 +39,61 @@ def refresh_all_views(spark: SparkSession, data_dir: str, root: str, city: str =
 
     Returns one row per view written: view, rows.
     """
-    run = f"{root.rstrip('/')}/runs/{store.new_version()}"
-    d = CityData(spark, data_dir, run_folder=run)
+    published, _ = rebuild_views(CityData(spark, data_dir, new_refresh_folder(root)), root, city)
+    if reset_stream_increments:
+        reset_increments(spark, root)
+    return _sizes(published).select(F.col("result").alias("view"), "rows")
+
+
+def refresh_from_files(spark: SparkSession, incidents: str, weather: str, stations: str, communities: str,
+                       root: str, city: str = CITY) -> DataFrame:
+    """Rebuild every view below ``root`` from delivered files: the incident
+    CSV, the folder of weather files, the station list and the community CSV.
+
+    The rejects are stored with the run.  Returns one row per view and per
+    kind of rejects: result, rows, total (the incidents or days it counts).
+    """
+    d = DeliveredFiles(spark, incidents, weather, stations, communities, new_refresh_folder(root))
+    published, rejects = rebuild_views(d, root, city)
+    return _sizes(published | rejects)
+
+
+def new_refresh_folder(root: str) -> str:
+    """Where one refresh keeps its ingested and staged rows."""
+    return f"{root.rstrip('/')}/runs/{store.new_version()}"
+
+
+def _sizes(results: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each result and what its count column adds up to (rows, without one)."""
+    def size(name: str, df: DataFrame) -> DataFrame:
+        counts = [c for c in ("crime_count", "count") if c in df.columns]
+        total = F.coalesce(F.sum(counts[0]), F.lit(0)) if counts else F.count(F.lit(1))
+        return df.agg(F.count(F.lit(1)).alias("rows"), total.alias("total")).select(
+            F.lit(name).alias("result"), "rows", "total")
+    return reduce(DataFrame.unionByName, [size(name, df) for name, df in results.items()])
+
+
+def rebuild_views(d: CityData, root: str, city: str = CITY) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Ingest the inputs ``d`` and publish all five views below ``root``;
+    returns the views and the rejects, as stored."""
+    spark, run = d.spark, d.run_folder
 
     def incident_side():
-        incidents, _ = ingest_incidents(d)
+        incidents, incident_rejects = ingest_incidents(d)
         categories = store.stage(enrich.incident_categories(incidents, d.communities()), run, "incident_categories")
-        return incidents, store.stage(views.community_year(categories), run, "community_year_rows")
+        return incidents, incident_rejects, store.stage(views.community_year(categories), run, "community_year_rows")
 
     def weather_side():
-        observations, _ = ingest_weather(d)
-        return store.stage(enrich.build_daily_weather(observations, d.stations()), run, "daily_weather")
+        observations, weather_rejects = ingest_weather(d)
+        return weather_rejects, store.stage(enrich.build_daily_weather(observations, d.stations()), run, "daily_weather")
 
     # The two sides share nothing until the incident weather, so their jobs
     # run at the same time: the smaller weather side does not wait behind the
     # incident parse.
     with ThreadPoolExecutor(max_workers=2) as pool:
         incident_future, weather_future = pool.submit(incident_side), pool.submit(weather_side)
-        incidents, community_year = incident_future.result()
-        daily = weather_future.result()
+        incidents, incident_rejects, community_year = incident_future.result()
+        weather_rejects, daily = weather_future.result()
 
     totals = store.stage(views.type_year_totals(enrich.incident_weather(incidents, daily)), run, "type_year_totals")
     outputs = {
@@ -67,16 +104,14 @@ def refresh_all_views(spark: SparkSession, data_dir: str, root: str, city: str =
         "city_baseline": views.city_baseline(daily, city),
     }
 
-    def publish(name: str) -> tuple[str, int]:
+    def publish(name: str) -> DataFrame:
         version = store.publish_view(outputs[name], root, name, VIEW_KEYS[name])
-        return name, store.read_view_version(spark, root, name, version).count()
+        return store.read_view_version(spark, root, name, version)
 
     # The five views are independent small jobs: publish them together.
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        counts = list(pool.map(publish, list(outputs)))
-    if reset_stream_increments:
-        reset_increments(spark, root)
-    return spark.createDataFrame(counts, "view string, rows bigint")
+        published = dict(zip(outputs, pool.map(publish, outputs)))
+    return published, {"incident_record_rejects": incident_rejects, "weather_line_rejects": weather_rejects}
 
 
 def current_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -14,6 +14,9 @@ from citywx.schemas import INCIDENT_RECORD_SCHEMA
 # empty text (as in the source system) instead of null.
 _NO_NULL_MARKER = "\u0000<null>\u0000"
 
+# Weather files are named station-number-year; a station list may lie beside them.
+WEATHER_FILE_GLOB = "[0-9]*-[0-9]*-[0-9]*"
+
 
 def read_incident_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read the incident CSV by position under a fixed all-text schema.
@@ -57,24 +60,16 @@ def write_incident_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_weather_files(spark: SparkSession, path: str, name_pattern: str | None = None) -> DataFrame:
-    """Read daily weather files (plain or .gz) as (file_name, line).
+def read_weather_files(spark: SparkSession, path: str, name_pattern: str = WEATHER_FILE_GLOB) -> DataFrame:
+    """Read daily weather files (plain or .gz) as (file_name, line_no, line).
 
-    Each file's first line is its header and is dropped by the header
-    option, per file.  Lines keep their padding.  ``name_pattern`` is a
-    file-name glob that keeps other files in the same folder out of the scan.
+    Line 0 is the file's header; blank lines count as lines.  A file holds
+    one station's year, so it is read whole, which keeps its lines numbered.
+    ``name_pattern`` keeps other files of the folder out of the scan.
     """
-    reader = (
-        spark.read.schema("line string")
-        .option("header", True)
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    if name_pattern:
-        reader = reader.option("pathGlobFilter", name_pattern)
-    return reader.csv(path).select(F.col("_metadata.file_name").alias("file_name"), "line")
+    text = spark.read.text(path, wholetext=True, pathGlobFilter=name_pattern)
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)
+    return text.select(F.col("_metadata.file_name").alias("file_name"), F.posexplode(lines).alias("line_no", "line"))
 
 
 def read_station_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -88,5 +83,6 @@ def read_communities(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema("community string, code int")
         .option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )

@@ -41,12 +41,18 @@ def publish_view(df: DataFrame, root: str, name: str, keys: list[str], global_or
     which avoids another shuffle for large tables such as the incident master.
     """
     version = new_version()
-    ordered = df.orderBy(*keys) if global_order else df.sortWithinPartitions(*keys)
-    ordered.write.mode("errorifexists").parquet(f"{view_path(root, name)}/version={version}")
+    write_version(df, root, name, version, keys, global_order)
     announce_version(df.sparkSession, root, name, version)
     return version
 
 
+def write_version(df: DataFrame, root: str, name: str, version: str, keys: list[str],
+                  global_order: bool = True) -> None:
+    """Write a version of a view that readers do not see before it is announced."""
+    ordered = df.orderBy(*keys) if global_order else df.sortWithinPartitions(*keys)
+    ordered.write.mode("errorifexists").parquet(f"{view_path(root, name)}/version={version}")
+
+
 def announce_version(spark: SparkSession, root: str, name: str, version: str) -> None:
     """Enter a finished version in the list that readers go by."""
     spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(published_path(root, name))
