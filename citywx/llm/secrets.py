@@ -1,7 +1,7 @@
 """Secrets in texts: broad candidate patterns, sifted by a random forest.
 
-Candidates are strings in credential formats and the values of credential-like assignments.  Most
-look-alikes (checksums, identifiers, paths, placeholders) fit these patterns too.  A random forest
+Candidates are strings with a known prefix, the whole values of credential-like assignments, and long
+unbroken strings with digits.  Most look-alikes (checksums, identifiers, paths, placeholders) fit these patterns too.  A random forest
 trained on labelled findings removes them by the candidate's length, its character transitions, how
 much of it dictionary words cover, whether it stands in a path, and its neighbouring words.
 """
@@ -24,10 +24,18 @@ from pyspark.sql import functions as F
 
 from citywx.llm.corpus import documents, staged
 
-#: Characters that can belong to one unbroken secret, and the shortest worth looking at.
+#: Characters that can belong to one unbroken secret, and the shortest worth looking at without other signs.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_~=.-]{12,}+")
 _KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?")
-_ASSIGNED = re.compile(r"""([A-Za-z_][A-Za-z0-9_-]{1,40})["']?[ ]?[=:][ ]?["']?$""")
+_ASSIGNED = re.compile(r"""([A-Za-z_][A-Za-z0-9_-]{1,40})["']?\]?[ \t]*(?:[=:]{1,2}>?)[ \t]*["']?$""")
+#: The end of a credential-like name, its sign, and a word for the scheme of an authorization.
+_CREDENTIAL = r"""(?ai:(?:passw|passphrase|pwd|secret|token|credential|private|bearer|login|auth(?!ors?\b)|(?<![a-z])pass(?![a-z])|(?<![a-z])aws
+    |(?:api|access|account|encryption|signing|master)[_-]?key)[a-z0-9_.-]{0,40}+["']?\]?[ \t]*+[=:]{1,2}+>?[ \t]*+(?:(?:bearer|basic|token)[ ]++)?)"""
+#: A value in quotes reaches to the closing one; another ends at a space, at markup or where the next assignment begins.
+_VALUE = re.compile(r""""((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'
+    |["']?((?:[^\s,;&<]|[,;&](?!["']?[\w.$-]{1,60}+["']?[=:])|<(?!/))++)""", re.X)
+_CREDENTIAL_SIGN = re.compile(_CREDENTIAL, re.X)
+_CREDENTIAL_NAMED = re.compile(_CREDENTIAL + """["']?$""", re.X)
 
 CREDENTIAL_WORDS = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "access_key", "auth",
                     "credential", "private", "bearer", "aws", "login")
@@ -45,9 +53,10 @@ DICTIONARY = ("access admin and api application are auth banner beta build cache
               "value version view web width window with word work write your").split()
 _WORDS = re.compile("|".join(sorted((w for w in DICTIONARY if len(w) > 2), key=len, reverse=True)))
 _PREFIXES = re.compile(r"AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abp]-|sk_live_|rk_live_|sk-|AIza|eyJ|SG\.")
+_PREFIXED = re.compile(rf"(?:{_PREFIXES.pattern})[A-Za-z0-9+/_~=.-]++")
 
 FEATURES = ("length", "transitions", "entropy", "digits", "hexadecimal", "upper", "dictionary", "path", "credential_near",
-            "harmless_near", "assigned", "known_prefix", "quoted")
+            "harmless_near", "assigned", "known_prefix", "quoted", "credential_assigned", "symbols")
 #: Texts around a candidate are looked at this far to either side.
 AROUND = 60
 #: Labelled findings that train the forest: at most this many of each label.
@@ -79,17 +88,51 @@ def describe(before: str, candidate: str, after: str) -> list[float]:
         float(_ASSIGNED.search(before) is not None),
         float(_PREFIXES.match(candidate) is not None),
         float(before[-1:] in "\"'" and before != "" and after[:1] == before[-1:]),
+        float(_CREDENTIAL_NAMED.search(before) is not None),
+        sum(v for c, v in counts.items() if not c.isalnum() and c not in "_-./ ") / n,
     ]
 
 
-def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each candidate; an assignment's name is not part of it."""
-    taken = 0
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate, in order; an assignment's name is not part of it.
+
+    A candidate can lie inside a longer one: a value of several parts is one, and so may be its parts.
+    """
+    found, taken = set(), 0
     for block in _KEY_BLOCK.finditer(text) if "PRIVATE KEY-----" in text else ():
-        yield from _tokens(text, taken, block.start())
-        yield block.span()
+        found.update(_tokens(text, taken, block.start()))
+        found.add(block.span())
         taken = block.end()
-    yield from _tokens(text, taken, len(text))
+    found.update(_tokens(text, taken, len(text)))
+    found.update(_prefixed(text))
+    found.update(_assigned_values(text))
+    return sorted(found)
+
+
+def _prefixed(text: str) -> Iterator[tuple[int, int]]:
+    for match in _PREFIXED.finditer(text):
+        a, b = match.span()
+        if not text[a - 1 : a].isalnum():
+            yield a, a + len(match.group().rstrip(".-"))
+
+
+def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """The values of credential-like assignments; of assignments nested in one unbroken value, the outermost and innermost."""
+    end = inner = 0
+    for sign in _CREDENTIAL_SIGN.finditer(text) if "=" in text or ":" in text else ():
+        a = sign.end()
+        if a < end and text[a] not in "\"'":
+            inner = a
+        elif value := _VALUE.match(text, a):
+            if inner:
+                yield inner, end
+            inner, (a, b) = 0, value.span(value.lastindex)
+            if value.lastindex == 3:
+                b = end = a + len(value[3].rstrip(".,;)]}>\"'"))
+            if a < b:
+                yield a, b
+    if inner:
+        yield inner, end
 
 
 def _tokens(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
@@ -127,14 +170,15 @@ def found_candidates(docs: DataFrame) -> DataFrame:
 def labelled_findings(n: int = 600, seed: int = 7) -> list[tuple[str, str, str, int]]:
     """Made-up findings (before, candidate, after, label) in the shapes that reviewers label.
 
-    Label 1 are secrets: random strings in credential formats or behind credential names.  Label 0
-    are look-alikes: checksums, identifiers, paths, file names, long words with digits, placeholders.
+    Label 1 are secrets: random strings in credential formats or behind credential names, also short
+    ones, ones with symbols, and passphrases.  Label 0 are look-alikes: checksums, identifiers, paths,
+    file names, long words with digits, placeholders, and the words and code that follow such names.
     """
     rng = random.Random(seed)
     pick = lambda letters, a, b: "".join(rng.choices(letters, k=rng.randint(a, b)))
     word, letters = lambda: rng.choice(DICTIONARY), string.ascii_letters + string.digits
     prose = lambda: " ".join(pick(string.ascii_lowercase, 2, 9) for _ in range(rng.randint(0, 6)))
-    hexes = "0123456789abcdef"
+    hexes, lower = "0123456789abcdef", string.ascii_lowercase
     out = []
     for _ in range(n):
         name = rng.choice(("password", "api_key", "secret", "token", "AUTH_TOKEN", "db_password", "access_key", "client_secret"))
@@ -144,6 +188,12 @@ def labelled_findings(n: int = 600, seed: int = 7) -> list[tuple[str, str, str,
         shaped = rng.choice((lambda: "AKIA" + pick(string.ascii_uppercase + "234567", 16, 16), lambda: "ghp_" + pick(letters, 36, 36),
                              lambda: "AIza" + pick(letters + "_-", 35, 35), lambda: "sk_live_" + pick(letters, 24, 32)))()
         out.append((f"{prose()} ", shaped, f" {prose()}", 1))
+        name = rng.choice(("password", "passwd", "db_password", "secret", "token", "login_password", "api_key"))
+        chosen = rng.choice((lambda: pick(letters, 6, 12), lambda: pick(letters + "!@#$%^&*?+", 8, 20),
+                             lambda: pick(lower, 4, 8) + str(rng.randint(1, 9999)) + rng.choice(("", "!", "&", "#"))))()
+        out.append((f"{prose()} {name}{sign}{quote}", chosen, f"{quote} {prose()}", 1))
+        mark, joint = rng.choice("\"'"), rng.choice("-_.")
+        out.append((f"{prose()} {name}{sign}{mark}", joint.join(pick(lower, 4, 9) for _ in range(rng.randint(2, 5))), f"{mark} {prose()}", 1))
         name = rng.choice(("sha256", "md5", "commit", "checksum", "etag", "build id", "uuid", "revision"))
         out.append((f"{prose()} {name}{rng.choice((' ', sign))}{quote}", pick(hexes, 16, 64), f"{quote} {prose()}", 0))
         path = "/".join([word(), word() + str(rng.randint(0, 99)), word()]) + rng.choice((".html", ".png", "", ".json"))
@@ -153,6 +203,13 @@ def labelled_findings(n: int = 600, seed: int = 7) -> list[tuple[str, str, str,
                             lambda: f"{rng.randint(1990, 2030)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}T{rng.randint(10, 23)}"))()
         out.append((f"{prose()} ", plain, f" {prose()}", 0))
         out.append((f"{prose()} {rng.choice(('password', 'token', 'key'))}{sign}{quote}", f"your_{word()}_{word()}_{rng.randint(1, 9)}", f"{quote} {prose()}", 0))
+        name = rng.choice(("password", "Password", "token", "secret", "auth", "login", "private", "api_key"))
+        spoken = rng.choice((lambda: pick(lower, 2, 10), lambda: pick(lower, 2, 9).capitalize(), word))()
+        out.append((f"{prose()} {name}: ", spoken, f" {prose()}", 0))
+        code = rng.choice((lambda: f"{word()}.{word()}", lambda: f"{word()}_{word()}()", lambda: f"${{{word().upper()}_{word().upper()}}}",
+                           lambda: f"<{word()}>", lambda: "*" * rng.randint(3, 12), lambda: f"{word()}[{word()}]", lambda: rng.choice(("None", "null", "true", "false", "0"))))()
+        out.append((f"{prose()} {name}{rng.choice(('=', ' = ', ': '))}", code, f" {prose()}", 0))
+        out.append((f"{prose()} ", rng.choice(("sk-", "SG.", "eyJ")) + pick(lower, 2, 8), f" {prose()}", 0))
     return out
 
 
@@ -168,7 +225,8 @@ def trained_forest(spark: SparkSession, findings: list[tuple[str, str, str, int]
 def secrets_found(docs: DataFrame, model: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
     """doc_id, start, end, secret_sha256 and score of each secret; the secrets themselves stay out.
 
-    Null and empty texts have none.  Positions are code points, the end exclusive.
+    Null and empty texts have none.  Positions are code points, the end exclusive.  A secret that is part
+    of a longer one has a row of its own.
     """
     found = found_candidates(docs).withColumn("features", array_to_vector("features"))
     return (model.transform(found).withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= least)
@@ -191,8 +249,8 @@ def without_secrets(docs: DataFrame, model: RandomForestClassificationModel | No
                 text, secret = value.as_py(), set(hashes.as_py() or ())
                 parts, done = [], 0
                 for a, b in candidates(text) if text and secret else ():
-                    if hashlib.sha256(text[a:b].encode()).hexdigest() in secret:
-                        parts += [text[done:a], mask]
+                    if b > done and hashlib.sha256(text[a:b].encode()).hexdigest() in secret:
+                        parts += [text[done:a], mask] if a >= done else []
                         done = b
                 texts.append("".join([*parts, text[done:]]) if parts else text)
             columns = {name: batch[name] for name in batch.schema.names if name != "secret_hashes"} | {"text": pa.array(texts, pa.string())}
