@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from citywx.sources.tables import read_table
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
-_NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|itemprop)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s/]|$)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s"'>][^\s>]*)))?|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)""")
 
 #: Elements whose content is not text of the page, up to their end tag.
 RAW = frozenset(("script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "object", "canvas"))
@@ -36,18 +36,20 @@ MARKS = frozenset("""ad ads advert adverts advertisement advertising alert banne
     pagination popup promo promotion related respond share sharing sidebar signup skip social sponsor sponsored subscribe
     toolbar widget""".split())
 OPPOSITES = frozenset(("no", "has", "with", "without"))
+#: Class names that begin like this name the topics of a post.
+TOPICS = ("tag-", "category-")
 #: A new one of these ends an open one, up to the element that holds them.
 ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "option": ("option",)}
 HOLDERS = frozenset(("ul", "ol", "dl", "table", "div", "section", "article", "main", "body", "blockquote", "aside", "nav", "footer", "header"))
 
 
 class Element:
-    """An open or closed element: its parent, whether its text counts, and its points."""
+    """An open or closed element: its parent, whether it is furniture, for certain or by its names only, and its points."""
 
-    __slots__ = ("dropped", "marked", "parent", "points", "tag")
+    __slots__ = ("dropped", "marked", "named", "parent", "points", "tag")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, marked: bool = False):
-        self.tag, self.parent, self.dropped, self.marked, self.points = tag, parent, dropped, marked, 0.0
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, marked: bool = False, named: bool = False):
+        self.tag, self.parent, self.dropped, self.marked, self.named, self.points = tag, parent, dropped, marked, named, 0.0
 
     def inside(self, other: Element) -> bool:
         element = self
@@ -55,21 +57,42 @@ class Element:
             element = element.parent
         return element is not None
 
+    def holds_article(self) -> None:
+        """Clears the names of all elements around this article, unless it belongs to another one."""
+        around, element = [], self.parent
+        while element is not None:
+            if element.tag == "article":
+                return
+            around.append(element)
+            element = element.parent
+        for element in around:
+            element.named = False
+
+
+def _furniture(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is furniture for certain, and whether its class or id says so.
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    An article is no furniture by its class or id, unless they call it a reader's comment.
+    """
     if tag in FURNITURE or (tag == "header" and not in_article):
-        return True
+        return True, False
     if tag in ("html", "body", "main") or not attributes:
-        return False
-    for name, *values in _NAMED.findall(attributes):
-        value = "".join(values).lower()
-        if name.lower() == "hidden":
-            return True
-        for word in value.split():
+        return False, False
+    named = False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden":
+            return True, False
+        if name not in ("class", "id", "role", "itemprop"):
+            continue
+        for word in "".join(values).lower().split():
             parts = set(re.split(r"[^a-z]+", word))
-            if parts & MARKS and not parts & OPPOSITES or (parts & {"header"} and not in_article):
-                return True
-    return False
+            if word.startswith(TOPICS) or not (parts & MARKS and not parts & OPPOSITES or (parts & {"header"} and not in_article)):
+                continue
+            if name in ("role", "itemprop"):
+                return True, False
+            named = named or tag != "article" or "comment" in parts
+    return False, named
 
 
 def blocks_of(page: str) -> list[tuple[Element, str, float]]:
@@ -80,16 +103,18 @@ def blocks_of(page: str) -> list[tuple[Element, str, float]]:
 
     def text(piece: str) -> None:
         if piece and not open_[-1].dropped:
-            pieces.append((html.unescape(piece), links > 0))
+            pieces.append((html.unescape(piece), links > 0, open_[-1]))
 
     def flush() -> None:
         if pieces:
-            whole = " ".join("".join(p for p, _ in pieces).split())
-            if whole:
-                owner = next(e for e in reversed(open_) if e.tag != "a")
-                blocks.append((owner, whole, min(1.0, sum(len(p) for p, linked in pieces if linked) / len(whole))))
+            blocks.append((next(e for e in reversed(open_) if e.tag != "a"), pieces.copy()))
             pieces.clear()
 
+    def in_line() -> bool:
+        """Whether an inline element is open that is furniture; its end tag is only found if those inside it are open too."""
+        inner = next((e for e in reversed(open_) if e.tag != "a"))
+        return inner is not top and inner.tag not in BLOCKS
+
     at = 0
     while match := _MARKUP.search(page, at):
         text(page[at : match.start()])
@@ -126,13 +151,37 @@ def blocks_of(page: str) -> list[tuple[Element, str, float]]:
                 break
         parent = open_[-1]
         marked = parent.marked or tag in ("article", "main")
-        dropped = parent.dropped or _is_furniture(tag, attributes, marked)
-        if tag in BLOCKS or tag == "a" or dropped:
-            open_.append(Element(tag, parent, dropped, marked))
+        certain, named = _furniture(tag, attributes, marked)
+        dropped = parent.dropped or certain
+        if tag in BLOCKS or tag == "a" or dropped or named or in_line():
+            open_.append(Element(tag, parent, dropped, marked, named))
+            if tag == "article" and not dropped and not named:
+                open_[-1].holds_article()
         links = sum(e.tag == "a" for e in open_[-4:])
     text(page[at:])
     flush()
-    return blocks
+    return list(_outside_furniture(blocks))
+
+
+def _outside_furniture(blocks: list[tuple[Element, list[tuple[str, bool, Element]]]]) -> Iterator[tuple[Element, str, float]]:
+    """The blocks without the pieces in elements that are furniture by name, now that all articles are known."""
+    known = {None: False}
+
+    def inside(element: Element) -> bool:
+        path = []
+        while element not in known:
+            path.append(element)
+            element = element.parent
+        answer = known[element]
+        for e in reversed(path):
+            answer = known[e] = answer or e.named
+        return answer
+
+    for owner, pieces in blocks:
+        kept = [(piece, linked) for piece, linked, element in pieces if not inside(element)]
+        whole = " ".join("".join(piece for piece, _ in kept).split())
+        if whole:
+            yield owner, whole, min(1.0, sum(len(piece) for piece, linked in kept if linked) / len(whole))
 
 
 def main_text(page: str) -> str:
