@@ -2,14 +2,16 @@
 
 Every paragraph passes points for its length and its commas to the elements around it, fewer to those
 farther out and fewer the more of it is links.  The element with most points holds the article; if it
-lies in an element marked as the article, that one does.  Its siblings stay if they score like part of
-the same text.  Menus, adverts, comments and other known furniture are left out before scoring.
+lies in an element marked as the article, that one does.  Otherwise all that stands beside it or beside
+the elements around it stays too, unless it is mostly links.  Menus, adverts, comments and other known
+furniture are left out before scoring.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -203,15 +205,21 @@ def main_text(page: str) -> str:
         article = article.parent
     if article is not None:
         return "\n".join(text for owner, text, _ in blocks if owner.inside(article))
-    least, kept = 0.2 * best.points, []
+    around, element = set(), best.parent
+    while element is not None:
+        around.add(element)
+        element = element.parent
+    parts, length, linked_length = [], Counter(), Counter()
     for owner, text, linked in blocks:
-        part = owner
-        while part is not None and part is not best and part.parent is not best.parent:
+        # Text that stands directly in an element around the best one is a part of its own.
+        part = text if owner in around else owner
+        while part is not text and part is not best and part.parent is not None and part.parent not in around:
             part = part.parent
-        like = part is not None and (part is best or part.points >= least or (part.tag in ("p", "h1", "h2") and linked < 0.25))
-        if like:
-            kept.append(text)
-    return "\n".join(kept)
+        parts.append(part)
+        length[part] += len(text)
+        linked_length[part] += linked * len(text)
+    return "\n".join(text for part, (_, text, _) in zip(parts, blocks, strict=True)
+                     if part is best or 2 * linked_length[part] <= length[part])
 
 
 def extracted(pages: DataFrame) -> DataFrame:
