@@ -19,10 +19,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citywx.llm.corpus import documents, staged
+from citywx.llm.corpus import documents, row_key, staged
 
 #: Characters that can belong to one unbroken secret, and the shortest worth looking at without other signs.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_~=.-]{12,}+")
@@ -59,6 +59,7 @@ FEATURES = ("length", "transitions", "entropy", "digits", "hexadecimal", "upper"
             "harmless_near", "assigned", "known_prefix", "quoted", "credential_assigned", "symbols")
 #: Texts around a candidate are looked at this far to either side.
 AROUND = 60
+_KEY_TYPE = "struct<id:long,text_hash:long>"
 #: Labelled findings that train the forest: at most this many of each label.
 MOST_LABELLED = 2000
 
@@ -147,24 +148,30 @@ def _tokens(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
             yield a, b
 
 
+def _key() -> Column:
+    return row_key().cast(_KEY_TYPE)
+
+
 def found_candidates(docs: DataFrame) -> DataFrame:
-    """One row per candidate: doc_id, start, end (code points), a checksum of the string, and its features."""
+    """One row per candidate: key of its row, doc_id, start, end (code points), a checksum of the string, and its features."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows = batch.column(0).to_pylist(), []
-            for doc_id, value in zip(ids, batch.column(1), strict=True):
+            places, rows = [], []
+            for place, value in enumerate(batch["text"]):
                 text = value.as_py() or ""
                 for a, b in candidates(text):
-                    rows.append((doc_id, a, b, hashlib.sha256(text[a:b].encode()).hexdigest(),
+                    places.append(place)
+                    rows.append((a, b, hashlib.sha256(text[a:b].encode()).hexdigest(),
                                  describe(text[max(0, a - AROUND) : a], text[a:b], text[b : b + AROUND])))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             ["doc_id", "start", "end", "secret_sha256", "features"])
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            types, at = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64())), pa.array(places, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch["key"].take(at), batch["doc_id"].take(at), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                ["key", "doc_id", "start", "end", "secret_sha256", "features"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, "doc_id long, start long, end long, secret_sha256 string, features array<double>")
+    return docs.select(_key().alias("key"), F.col("doc_id").cast("long"), "text").mapInArrow(
+        find, f"key {_KEY_TYPE}, doc_id long, start long, end long, secret_sha256 string, features array<double>")
 
 
 def labelled_findings(n: int = 600, seed: int = 7) -> list[tuple[str, str, str, int]]:
@@ -228,19 +235,23 @@ def secrets_found(docs: DataFrame, model: RandomForestClassificationModel, least
     Null and empty texts have none.  Positions are code points, the end exclusive.  A secret that is part
     of a longer one has a row of its own.
     """
+    return _judged(docs, model, least).drop("key")
+
+
+def _judged(docs: DataFrame, model: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
     found = found_candidates(docs).withColumn("features", array_to_vector("features"))
     return (model.transform(found).withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= least)
-            .select("doc_id", "start", "end", "secret_sha256", "score"))
+            .select("key", "doc_id", "start", "end", "secret_sha256", "score"))
 
 
 def without_secrets(docs: DataFrame, model: RandomForestClassificationModel | None = None, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret replaced by ``mask``; n_chars, where there is one, follows the text.
 
-    Rows that repeat a doc_id are masked by their own text: a secret is found again by its checksum.
+    Rows that repeat a doc_id or have none are masked by their own text: a secret is found again by its checksum.
     """
     model = model or trained_forest(docs.sparkSession, labelled_findings())
-    found = staged(secrets_found(docs, model), "secrets")
-    spots = found.groupBy("doc_id").agg(F.collect_set("secret_sha256").alias("secret_hashes"))
+    found = staged(_judged(docs, model), "secrets")
+    spots = found.groupBy(F.col("key").alias("secret_key")).agg(F.collect_set("secret_sha256").alias("secret_hashes"))
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,7 +269,7 @@ def without_secrets(docs: DataFrame, model: RandomForestClassificationModel | No
                 columns["n_chars"] = pa.array([len(t) if t is not None else None for t in texts], batch["n_chars"].type)
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.join(spots, "doc_id", "left").select(*docs.columns, "secret_hashes").mapInArrow(masked, docs.schema)
+    return docs.join(spots, _key() == F.col("secret_key"), "left").select(*docs.columns, "secret_hashes").mapInArrow(masked, docs.schema)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
