@@ -1,14 +1,14 @@
-"""Removal of passages that stand elsewhere in the corpus too, by parsing against reference blocks.
+"""Removal of passages that stand elsewhere in the corpus too, by comparing blocks cut by content.
 
-All documents together are the reference.  Its blocks are cut by content: every window of
+Every document is compared with all of them.  Blocks are cut by content: every window of
 ``WINDOW`` words has an anchor, the leftmost of its runs of ``ANCHOR`` words whose hash is lowest, and
 neighbouring windows with one anchor form a block.  Equal passages are cut alike wherever they stand.
 The index of blocks holds for each anchor how often it occurs and whether all its blocks are equal.
 
-A document is then parsed greedily into factors, the longest stretches of blocks that the index knows
-from elsewhere.  Inside a factor whole blocks match.  At a factor's boundaries only part of a block
-does; there the single windows are counted and compared.  So each window of the corpus is judged
-exactly, while only boundary windows are ever written out.
+Each block of a document is then looked up by its anchor.  If all blocks of an anchor are equal, they
+match whole.  If they differ, for instance at the ends of a copied passage, their single windows are
+counted and compared.  So each window of the corpus is judged exactly, while only windows of differing
+blocks are ever written out.
 """
 
 from __future__ import annotations
