@@ -256,9 +256,30 @@ def near_duplicate_groups(docs: DataFrame, size: int = WORDS_PER_SHINGLE, percen
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that repeat an earlier document, with the columns they came with."""
-    dropped = staged(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that repeat an earlier document, with the columns they came with.
+
+    Each row is judged by its own text.  Of rows that repeat both doc_id and text one stays; of different
+    texts that share a doc_id, one stands under it and the others count as later than all documents.
+    """
+    rows = _with_nodes(docs)
+    groups = near_duplicate_groups(rows.select(F.col("node").alias("doc_id"), F.col("own.text").alias("text")))
+    dropped = staged(groups.where(~F.col("kept")).select(F.col("doc_id").alias("node")).distinct(), "dropped")
+    kept = rows.join(dropped, "node", "left_anti")
+    once = kept.where("repeated").dropDuplicates(["node"])
+    return kept.where("not repeated").unionByName(once).select("own.*")
+
+
+def _with_nodes(docs: DataFrame) -> DataFrame:
+    """Each row as ``own``, with a node that tells apart texts that share a doc_id, and whether its doc_id is repeated."""
+    keys = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
+    repeated = staged(keys.groupBy("id").agg(F.count("*").alias("found"), F.min("text_hash").alias("first")).where("found > 1")
+                      .select("id", "first"), "repeated_ids")
+    rows = docs.select(F.struct(*docs.columns).alias("own"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
+    # Above every usual doc_id.
+    other = F.shiftrightunsigned(F.xxhash64("id", "text_hash"), 2).bitwiseOR(F.lit(1 << 62))
+    return rows.join(repeated, "id", "left").select(
+        "own", F.when(F.col("text_hash") != F.col("first"), other).otherwise(F.col("id")).alias("node"),
+        F.col("first").isNotNull().alias("repeated"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
