@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +24,43 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+#: Folders of the tables that ``staged`` wrote while an ``InnerTables`` noted them.
+_NOTED: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared run folder and read back, so that neither a
     later job nor a lost executor computes it again."""
-    return stage(df, new_run_folder(df.sparkSession, "corpus"), name)
+    folder = new_run_folder(df.sparkSession, "corpus")
+    if (noted := _NOTED.get()) is not None:
+        noted.append(folder)
+    return stage(df, folder, name)
+
+
+class InnerTables:
+    """The tables that operators stage for themselves, to be deleted once nobody reads them."""
+
+    def __init__(self):
+        self.folders: list[str] = []
+
+    @contextmanager
+    def noted(self) -> Iterator[None]:
+        """Notes the tables staged within."""
+        before = _NOTED.set(self.folders)
+        try:
+            yield
+        finally:
+            _NOTED.reset(before)
+
+    def delete_all_but(self, in_use: DataFrame) -> None:
+        """Deletes the noted tables, but for those that ``in_use`` still reads."""
+        spark, read = in_use.sparkSession, in_use.inputFiles()
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        kept = [f for f in self.folders if any(f"{f}/" in file for file in read)]
+        for folder in set(self.folders).difference(kept):
+            path = hadoop(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.folders[:] = kept
 
 
 def words_of(text: Column) -> Column:

@@ -41,6 +41,8 @@ NEAR = 3
 ENOUGH = 0.7
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: At the ends of a text; the last run is not tried again from its second character on.
+_AROUND_WORDS = rf"\A{_BETWEEN_WORDS}|(?<!{_BETWEEN_WORDS[:-1]}){_BETWEEN_WORDS}\z"
 _END = "end of text"
 
 
@@ -66,7 +68,7 @@ def diagonals(docs: DataFrame) -> DataFrame:
     Row ids hold within this one query, which reads each document once.
     """
     lowered = F.lower(F.coalesce("text", F.lit("")))
-    inner = F.regexp_replace(lowered, rf"^{_BETWEEN_WORDS}|{_BETWEEN_WORDS}$", "")
+    inner = F.regexp_replace(lowered, _AROUND_WORDS, "")
     words = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"), inner.alias("body")).select(
         "row_id", "doc_id", F.when(F.length("body") > 0, F.split("body", _BETWEEN_WORDS)).alias("words"))
     pairs = words.select("row_id", "doc_id", F.posexplode_outer(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from citywx.sources.tables import read_table
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s"'>][^\s>]*)))?|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)""")
 
 #: Elements whose content is not text of the page, up to their end tag.
@@ -48,10 +48,11 @@ HOLDERS = frozenset(("ul", "ol", "dl", "table", "div", "section", "article", "ma
 class Element:
     """An open or closed element: its parent, whether it is furniture, for certain or by its names only, and its points."""
 
-    __slots__ = ("dropped", "marked", "named", "parent", "points", "tag")
+    __slots__ = ("dropped", "links", "marked", "named", "parent", "points", "tag")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False, marked: bool = False, named: bool = False):
         self.tag, self.parent, self.dropped, self.marked, self.named, self.points = tag, parent, dropped, marked, named, 0.0
+        self.links = (tag == "a") + (parent.links if parent else 0)
 
     def inside(self, other: Element) -> bool:
         element = self
@@ -143,7 +144,7 @@ def blocks_of(page: str) -> list[tuple[Element, str, float]]:
                     break
                 if tag not in BLOCKS and open_[i].tag in BLOCKS:
                     break
-            links = sum(e.tag == "a" for e in open_[-4:])
+            links = open_[-1].links
             continue
         for i in range(len(open_) - 1, 0, -1) if tag in ENDS else ():
             if open_[i].tag in ENDS[tag]:
@@ -159,7 +160,7 @@ def blocks_of(page: str) -> list[tuple[Element, str, float]]:
             open_.append(Element(tag, parent, dropped, marked, named))
             if tag == "article" and not dropped and not named:
                 open_[-1].holds_article()
-        links = sum(e.tag == "a" for e in open_[-4:])
+        links = open_[-1].links
     text(page[at:])
     flush()
     return list(_outside_furniture(blocks))

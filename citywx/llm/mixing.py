@@ -92,15 +92,15 @@ def whole_copies(groups: DataFrame, tilts: DataFrame) -> DataFrame:
 
 
 def mixed(rows: DataFrame) -> DataFrame:
-    """``rows`` (row_id, doc_id, source, size) with source_size, target, copies and taken.
+    """``rows`` (row_id, doc_id, text_hash, source, size) with source_size, target, copies and taken.
 
     Documents of equal source and size differ only in who gets an odd copy.  They are dealt into
-    buckets by a hash of their id, the copies go to buckets by running sums, and within a bucket to
+    buckets by a hash of id and text, the copies go to buckets by running sums, and within a bucket to
     the first in hash order; so no task orders more than a small part of a large group.
     """
     buckets = max(1, math.isqrt(rows.count()))
     rows = rows.withColumn("place", F.coalesce(F.concat(F.lit("+"), "source"), F.lit("-"))).withColumn(
-        "bucket", F.pmod(F.xxhash64("doc_id", "row_id"), F.lit(buckets)))
+        "bucket", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(buckets)))
     groups = staged(rows.groupBy("place", "size").agg(F.count("*").alias("n"), F.first("source").alias("source")), "sizes")
     sources = groups.groupBy("place").agg(
         F.first("source").alias("source"), F.sum(F.col("n") * F.col("size")).alias("source_size"), F.sum("n").alias("docs"))
@@ -114,7 +114,7 @@ def mixed(rows: DataFrame) -> DataFrame:
     share = own.join(dealt, ["place", "size"]).select(
         "place", "size", "bucket", "own", "source_size", "target",
         F.expr("copies * upto div n - copies * (upto - own) div n").alias("copies"))
-    order = Window.partitionBy("place", "size", "bucket").orderBy(F.xxhash64("doc_id"), "row_id")
+    order = Window.partitionBy("place", "size", "bucket").orderBy(F.xxhash64("doc_id"), "doc_id", "text_hash", "row_id")
     copies = F.expr("copies div own + if(turn <= copies % own, 1, 0)")
     return (rows.withColumn("turn", F.row_number().over(order)).join(share, ["place", "size", "bucket"])
             .withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size"))
@@ -122,7 +122,7 @@ def mixed(rows: DataFrame) -> DataFrame:
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    return docs.select("row_id", "doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size"))
+    return docs.select("row_id", "doc_id", F.xxhash64("text").alias("text_hash"), "source", F.size(words_of(F.col("text"))).cast("long").alias("size"))
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[^A-Za-z0-9._%+-]")
-_IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -78,7 +78,7 @@ def base_spans(text: str) -> Iterator[tuple[int, int, int]]:
         done = domain.end() if domain else at + 1
         at = text.find("@", done)
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.group().split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match.group().split("."))):
             yield 1, *match.span()
     for match in _CARD.finditer(text):
         if 16 <= match.end() - match.start() and 16 <= len(digits := _digits(match.group())) <= 19 and luhn(digits):

@@ -71,7 +71,7 @@ def _kind(c: str) -> int:
 def describe(before: str, candidate: str, after: str) -> list[float]:
     """The features of a candidate between the texts around it."""
     n = len(candidate)
-    kinds = [_kind(c) for c in candidate[:200]]
+    kinds = [_kind(c) for c in candidate]
     counts = Counter(candidate)
     near = re.findall(r"[a-z0-9_]+", before.lower())[-4:]
     covered = sum(len(m) for m in _WORDS.findall(candidate.lower()))
