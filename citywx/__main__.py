@@ -6,6 +6,7 @@
     python -m citywx stream /data/topic /shared/citywx /shared/citywx/checkpoints/reports
     python -m citywx stream reports /shared/citywx /shared/citywx/checkpoints/reports --kafka broker:9092
     python -m citywx compact /shared/citywx
+    python -m citywx absorb /shared/citywx "2016-07-01 00:00:00"
     python -m citywx report /shared/citywx --community LOOP --type THEFT
     python -m citywx list
 """
@@ -52,6 +53,9 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--kafka", metavar="SERVERS", help="read the topic from these Kafka servers")
     compact = sub.add_parser("compact", help="rewrite the stream's increments as few files, while it is stopped")
     compact.add_argument("root")
+    absorb = sub.add_parser("absorb", help="move reports received before a time from the increments into the batch views")
+    absorb.add_argument("root")
+    absorb.add_argument("cutoff", help="UTC, e.g. '2016-07-01 00:00:00'")
     report = sub.add_parser("report", help="print a report from the published views and the stream's increments")
     report.add_argument("root")
     report.add_argument("--community")
@@ -86,6 +90,8 @@ def main(argv: list[str] | None = None) -> None:
         query.awaitTermination()
     elif args.command == "compact":
         report_stream.compact_increments(spark, args.root)
+    elif args.command == "absorb":
+        refresh.absorb_reports(spark, args.root, args.cutoff)
     elif args.command == "report":
         views = refresh.views_with_increments(spark, args.root)
         reports.report(views, args.community, args.type).show(100, truncate=False)

@@ -1,8 +1,8 @@
 """Joins that enrich observations and incidents, and the daily city weather.
 
 Dimensions (stations, communities, one row per day of weather) are joined
-with a size-checked broadcast, so the large side is never shuffled for
-them and a hot community or date cannot skew a join.
+plainly: Spark broadcasts those below its threshold, and otherwise splits
+skewed partitions of the large side.
 """
 
 from __future__ import annotations
@@ -43,12 +43,13 @@ def exact_mean(name: str) -> Column:
     return (F.sum(F.col(name).cast("decimal(18,6)")).cast("double") / F.count(name)).alias(name)
 
 
-def daily_weather(pairs: DataFrame) -> DataFrame:
+def daily_weather(pairs: DataFrame, *more: Column) -> DataFrame:
     """One row per day: plain means of the three measures over the kept
     pairs and the maximum of each flag and of the per-pair clear flag.
 
     A day can therefore be clear and rainy at once (one station clear,
-    another rainy); clear is never derived from the daily flags.
+    another rainy); clear is never derived from the daily flags.  ``more``
+    aggregates of the pairs follow.
     """
     return (
         with_clear_flag(pairs)
@@ -58,6 +59,7 @@ def daily_weather(pairs: DataFrame) -> DataFrame:
             exact_mean("mean_visibility"),
             exact_mean("mean_wind_speed"),
             *[F.max(f).cast("int").alias(f) for f in FLAGS + ("clear",)],
+            *more,
         )
     )
 

@@ -56,6 +56,22 @@ def type_year_totals(weather_rows: DataFrame) -> DataFrame:
     )
 
 
+def type_days(incidents: DataFrame) -> DataFrame:
+    """Incidents per raw type and day: all that the type views need to know of them."""
+    return incidents.groupBy("primary_type", "date").agg(F.count(F.lit(1)).alias("incidents"))
+
+
+def type_year_totals_of_days(days: DataFrame, daily: DataFrame) -> DataFrame:
+    """type_year_totals from ``type_days`` and the daily weather; days without weather vanish."""
+    n = F.col("incidents")
+    return days.join(daily, "date").groupBy("primary_type", F.year("date").alias("year")).agg(
+        F.sum(n).alias("count"),
+        F.sum(n * F.col("mean_temperature")).alias("temp_sum"),
+        F.sum(F.when(F.col("mean_temperature").isNotNull(), n)).alias("temp_n"),
+        *[F.sum(n * F.col(f)).cast("long").alias(f) for f in WEATHER_SUMS],
+    )
+
+
 def type_weather_from_totals(totals: DataFrame) -> DataFrame:
     """type_weather rolled up from type_year_totals."""
     return totals.groupBy("primary_type").agg(

@@ -17,9 +17,9 @@ from citywx.operators import (
     answers, approx, deltas, enrich, ingest, master, messages, models, quality, reconcile, reports, station_weather,
     submissions, trends, views,
 )
-from citywx.plans import deliveries
+from citywx.plans import absorb, deliveries
 from citywx.plans import ingest as plan_ingest
-from citywx.plans import refresh
+from citywx.plans import refresh, weather_deliveries
 from citywx.plans.inputs import CityData
 from citywx.schemas import CITY, DAILY_WEATHER_SCHEMA, MESSAGE_SCHEMA, REPORT_FIRST_YEAR, REPORT_LAST_YEAR
 from citywx.session import new_run_folder
@@ -108,6 +108,23 @@ def apply_incident_delivery(spark: SparkSession, data_dir: str, cut: str = "2016
                                     deliveries.delivery_counts(spark, root, second))
 
 
+def apply_weather_delivery(spark: SparkSession, data_dir: str, lines: int = 150) -> DataFrame:
+    """Weather files delivered twice, first up to line number ``lines`` and then whole.
+
+    Returns the daily weather after both deliveries beside what it was before the second.  The city
+    baseline and the type views follow each delivery.
+    """
+    d = CityData(spark, data_dir)
+    root = new_run_folder(spark, "weather")
+    incident_days = d.stage("incident_days", lambda: views.type_days(d.incidents()))
+    delivered = d.raw("weather_lines")
+    versions = []
+    for part in (delivered.filter(F.col("line_no") <= lines), delivered):
+        versions.append(weather_deliveries.apply_delivery(spark, root, part, d.stations()))
+        weather_deliveries.publish_weather_views(spark, root, incident_days, refresh.VIEW_KEYS)
+    return weather_deliveries.weather_changes(*[store.read_view_version(spark, root, weather_deliveries.DAILY_VIEW, v) for v in versions])
+
+
 # ----------------------------------------------------------------------------
 # Enrichment (staged inputs of the views)
 # ----------------------------------------------------------------------------
@@ -390,6 +407,23 @@ def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                 YEARS)
 
 
+def absorb_reports_into_batch(spark: SparkSession, data_dir: str, cutoff: str = "2016-07-01 00:00:00") -> DataFrame:
+    """Reports received before ``cutoff`` (UTC) moved from the stream's increments into the batch views.
+
+    Returns what readers then see per community and year, split into batch and increments.
+    """
+    root = new_run_folder(spark, "serving")
+    refresh.refresh_all_views(spark, data_dir, root)
+    source = read_table_stream(spark, data_dir, "report_messages", MESSAGE_SCHEMA, FILES_PER_TRIGGER)
+    report_stream.run_report_stream(source, root, f"{root}/checkpoint")
+    refresh.absorb_reports(spark, root, cutoff)
+    batch = store.read_view(spark, root, "community_year").select("community", "year", F.col("crime_count").alias("batch_count"))
+    increments = absorb.pending_increments(spark, root, "community_year").select("community", "year", F.col("crime_count").alias("pending"))
+    return deltas.merge_counts(
+        batch.withColumn("pending", F.lit(0)), increments.withColumn("batch_count", F.lit(0)), ["community", "year"],
+        ("batch_count", "pending")).withColumn("crime_count", F.col("batch_count") + F.col("pending"))
+
+
 def reconcile_reports_with_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports that official incidents also cover, and the counts without them."""
     d = CityData(spark, data_dir)

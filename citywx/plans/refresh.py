@@ -5,7 +5,8 @@ weather and the categorised incidents, and publishes every view as a new
 version (readers switch to it; nothing they read is deleted).  The two
 type views come from one aggregate at (type, year) grain, so the incident
 weather rows are produced once and never stored.  Stream increments live
-apart from the views and survive, unless a reset is requested.
+apart from the views and survive, unless a reset is requested.  Reports
+that were absorbed into the batch data stay counted.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citywx.operators import deltas, enrich, views
+from citywx.plans import absorb
 from citywx.plans.inputs import CityData, DeliveredFiles
 from citywx.plans.ingest import ingest_incidents, ingest_weather
 from citywx.schemas import CITY
 from citywx.sources import store
-from citywx.streaming import report_stream
 from citywx.streaming.report_stream import reset_increments
 
 VIEW_KEYS = {
@@ -105,7 +106,7 @@ def rebuild_views(d: CityData, root: str, city: str = CITY) -> tuple[dict[str, D
     }
 
     def publish(name: str) -> DataFrame:
-        version = store.publish_view(outputs[name], root, name, VIEW_KEYS[name])
+        version = absorb.publish_batch_view(outputs[name], root, name, VIEW_KEYS[name])
         return store.read_view_version(spark, root, name, version)
 
     # The five views are independent small jobs: publish them together.
@@ -114,6 +115,11 @@ def rebuild_views(d: CityData, root: str, city: str = CITY) -> tuple[dict[str, D
     return published, {"incident_record_rejects": incident_rejects, "weather_line_rejects": weather_rejects}
 
 
+def absorb_reports(spark: SparkSession, root: str, cutoff: str) -> None:
+    """Move the reports received before ``cutoff`` (UTC) from the increments into the batch views below ``root``."""
+    absorb.absorb_reports(spark, root, cutoff, VIEW_KEYS)
+
+
 def current_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The newest version of each published view below ``root``."""
     return {name: store.read_view(spark, root, name) for name in VIEW_KEYS}
@@ -122,10 +128,10 @@ def current_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def views_with_increments(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """What report readers see: the published views below ``root`` with the
     report stream's stored increments (kept below the same root) added to
-    the community-year and type-weather views."""
+    the community-year and type-weather views, unless these count them already."""
     published = current_views(spark, root)
     published["community_year"] = deltas.current_community_year(
-        published["community_year"], report_stream.read_increments(spark, root, "community_year"))
+        published["community_year"], absorb.pending_increments(spark, root, "community_year"))
     published["type_weather"] = deltas.current_type_weather(
-        published["type_weather"], report_stream.read_increments(spark, root, "type_weather"))
+        published["type_weather"], absorb.pending_increments(spark, root, "type_weather"))
     return published

@@ -14,7 +14,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,7 +32,8 @@ def published_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/published/{name}"
 
 
-def publish_view(df: DataFrame, root: str, name: str, keys: list[str], global_order: bool = True) -> str:
+def publish_view(df: DataFrame, root: str, name: str, keys: list[str], global_order: bool = True,
+                 absorbed: str | None = None) -> str:
     """Write ``df`` as the newest version of view ``name``, ordered by ``keys``.
 
     ``global_order`` range-partitions the rows so files cover disjoint key
@@ -42,7 +43,7 @@ def publish_view(df: DataFrame, root: str, name: str, keys: list[str], global_or
     """
     version = new_version()
     write_version(df, root, name, version, keys, global_order)
-    announce_version(df.sparkSession, root, name, version)
+    announce_version(df.sparkSession, root, name, version, absorbed)
     return version
 
 
@@ -53,14 +54,31 @@ def write_version(df: DataFrame, root: str, name: str, version: str, keys: list[
     ordered.write.mode("errorifexists").parquet(f"{view_path(root, name)}/version={version}")
 
 
-def announce_version(spark: SparkSession, root: str, name: str, version: str) -> None:
-    """Enter a finished version in the list that readers go by."""
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(published_path(root, name))
+def announce_version(spark: SparkSession, root: str, name: str, version: str, absorbed: str | None = None) -> None:
+    """Enter a finished version in the list that readers go by, with the newest
+    part of the absorbed reports that it counts."""
+    entry = {"version": version, "absorbed": absorbed}
+    spark.range(1).select(*[F.lit(v).cast("string").alias(k) for k, v in entry.items()]).write.mode("append").parquet(
+        published_path(root, name))
+
+
+def _entries(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_if_written(spark, published_path(root, name), "version string, absorbed string")
+
+
+def versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """All finished versions of ``name``, oldest first: one entry a publication."""
+    return sorted(r["version"] for r in _entries(spark, root, name).collect())
+
+
+def latest_entry(spark: SparkSession, root: str, name: str) -> Row:
+    """version and absorbed of the newest finished version; both None if there is none."""
+    return _entries(spark, root, name).agg(F.max(F.struct("version", "absorbed")).alias("e")).select("e.*").first()
 
 
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """The newest finished version of ``name``, if there is one."""
-    return read_if_written(spark, published_path(root, name), "version string").agg(F.max("version")).first()[0]
+    return latest_entry(spark, root, name)["version"]
 
 
 def read_view_version(spark: SparkSession, root: str, name: str, version: str) -> DataFrame:

@@ -14,7 +14,7 @@ The batch then decodes its new messages once and appends, for that batch:
 * type-weather increments,
 * quarantined messages with their reject reason,
 * message counts per hour of message time (decoded and rejected),
-* the ids of its new messages (the ledger),
+* its new messages one by one, with the reports decoded from them (the ledger),
 * last, an audit row, which makes all of the above count.
 
 Every row written carries the id of the streaming query, the micro-batch and
@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citywx.operators import deltas, messages
+from citywx.schemas import FLAGS
 from citywx.sources import store
 from citywx.sources.store import new_version
 
@@ -56,6 +57,10 @@ INCREMENT_COUNTS = {
     "type_weather": deltas.TYPE_WEATHER_COUNTS,
     "arrivals": ("messages", "accepted", "rejected"),
 }
+REPORT_FIELDS_SCHEMA = ("month int, day int, year int, hour int, primary_type string, community string, temperature double, "
+                        + ", ".join(f"{f} int" for f in (*FLAGS, "clear")))
+#: A report as the stream stores it, with the micro-batch that brought it.
+REPORT_SCHEMA = f"partition int, offset bigint, timestamp timestamp, {REPORT_FIELDS_SCHEMA}, stream string, batch_id bigint"
 ATTEMPT = ["stream", "batch_id", "attempt"]
 ATTEMPT_SCHEMA = "stream string, batch_id bigint, attempt string"
 TABLE_SCHEMAS = {
@@ -63,7 +68,7 @@ TABLE_SCHEMAS = {
     "type_weather": "primary_type string, " + ", ".join(f"{c} bigint" for c in deltas.TYPE_WEATHER_COUNTS),
     "rejects": "partition int, offset bigint, value string, reason string",
     "arrivals": "window_start timestamp, messages bigint, accepted bigint, rejected bigint",
-    "ledger": "partition int, offset bigint",
+    "ledger": "partition int, offset bigint, timestamp timestamp, accepted boolean, " + REPORT_FIELDS_SCHEMA,
     "audit": "received bigint, copies_in_batch bigint, seen_before bigint, new_messages bigint, "
              "accepted bigint, rejected bigint",
 }
@@ -155,7 +160,8 @@ class IncrementWriter:
                 append(df.coalesce(1 + new // ROWS_PER_FILE), table)
             append(classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"),
                    "rejects")
-            append(classified.select("partition", "offset").sortWithinPartitions("partition", "offset"), "ledger")
+            append(classified.withColumn("accepted", F.col("reason").isNull())
+                   .select("partition", "offset", "timestamp", "accepted", *messages.REPORT_COLUMNS).sortWithinPartitions("partition", "offset"), "ledger")
             audit = {"received": received, "copies_in_batch": received - distinct, "seen_before": distinct - new,
                      "new_messages": new, "accepted": accepted, "rejected": new - accepted}
             append(spark.range(1).select(*[F.lit(n).cast("long").alias(c) for c, n in audit.items()]), "audit")
@@ -224,12 +230,26 @@ def reset_increments(spark: SparkSession, root: str) -> str:
     return marker
 
 
+def live_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """The attempt that counts of every micro-batch since the last reset."""
+    reset = store.read_if_written(spark, _resets_path(root), "reset string").agg(F.max("reset")).first()[0]
+    audit = _stored(spark, increments_folder(spark, root), "audit")
+    return _newest_attempts(audit).filter(F.col("attempt") > F.lit(reset or ""))
+
+
+def _live_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return _stored(spark, increments_folder(spark, root), table).join(live_attempts(spark, root), ATTEMPT, "left_semi")
+
+
 def stored_increment_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Rows of the attempt that counts of every micro-batch since the last reset."""
-    folder = increments_folder(spark, root)
-    reset = store.read_if_written(spark, _resets_path(root), "reset string").agg(F.max("reset")).first()[0]
-    newest = _newest_attempts(_stored(spark, folder, "audit")).filter(F.col("attempt") > F.lit(reset or ""))
-    return _stored(spark, folder, table).join(newest, ATTEMPT, "left_semi").drop(*ATTEMPT)
+    return _live_rows(spark, root, table).drop(*ATTEMPT)
+
+
+def stored_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every report that the increments count, with its message time."""
+    return _live_rows(spark, root, "ledger").filter("accepted").drop("accepted", "attempt").select(
+        "partition", "offset", "timestamp", *messages.REPORT_COLUMNS, "stream", "batch_id")
 
 
 def read_increments(spark: SparkSession, root: str, table: str) -> DataFrame:
