@@ -7,7 +7,7 @@ skewed partitions of the large side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citywx.functions.categories import category_indicators
@@ -87,3 +87,18 @@ def incident_weather(incidents: DataFrame, daily: DataFrame) -> DataFrame:
     return incidents.select("id", "date", "hour", "primary_type").join(dw, "date", "inner").select(
         "id", "date", "hour", "primary_type", "mean_temperature", *FLAGS, "clear"
     )
+
+
+def incident_last_known_weather(incidents: DataFrame, daily: DataFrame) -> DataFrame:
+    """Every incident with the city weather of its day or of the last earlier day that has any.
+
+    Weather is carried forward over the calendar, one row a day, so incidents join by their date and
+    are never sorted.  Incidents before the first day with weather have null in its columns.
+    """
+    weather = ["mean_temperature", *FLAGS, "clear"]
+    days = incidents.select("date").distinct().join(daily.select("date", F.struct(F.col("date").alias("weather_date"), *weather).alias("own")), "date", "full")
+    # One row for each day of the calendar, however many incidents there are.
+    known = days.select("date", F.last("own", ignorenulls=True).over(Window.orderBy("date")).alias("known"))
+    return incidents.join(known, "date", "left").select(
+        "id", "date", "primary_type", "known.weather_date", F.datediff("date", "known.weather_date").alias("days_old"),
+        *[f"known.{c}" for c in weather])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citywx.schemas import FLAGS
+from citywx.schemas import CATEGORIES, FLAGS
 
 
 def year_over_year(view: DataFrame, keys: list[str], count_col: str) -> DataFrame:
@@ -182,3 +182,19 @@ def community_weather_sensitivity(categories: DataFrame, daily: DataFrame) -> Da
         return F.when(F.col("per_day_dry") != 0, F.col(rate) / F.col("per_day_dry"))
 
     return out.withColumn("rain_ratio", over_dry("per_day_rain")).withColumn("snow_ratio", over_dry("per_day_snow"))
+
+
+def incident_subtotals(categories: DataFrame) -> DataFrame:
+    """Incident counts by community, category and period with all subtotals.
+
+    Null means all: in month a whole year, in year and month all time.  Incidents are counted once, at
+    the finest level; the eleven others add up these counts.  Without incidents there are no rows.
+    """
+    category = F.coalesce(*[F.when(F.col(c) == 1, c) for c in CATEGORIES])
+    cells = categories.groupBy(
+        "community", category.alias("category"), F.year("date").alias("year"), F.month("date").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    levels = [[*community, *kind, *period] for community in (["community"], []) for kind in (["category"], [])
+              for period in (["year", "month"], ["year"], [])]
+    keys = ["community", "category", "year", "month"]
+    return cells.groupingSets([[F.col(c) for c in level] for level in levels], *keys).agg(F.sum("n").alias("crime_count")).select(*keys, "crime_count")

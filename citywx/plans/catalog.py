@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from citywx.operators import (
     answers, approx, deltas, enrich, ingest, master, messages, models, quality, reconcile, reports, station_weather,
-    submissions, trends, views,
+    submissions, suggest, trends, views,
 )
 from citywx.plans import absorb, deliveries
 from citywx.plans import ingest as plan_ingest
 from citywx.plans import refresh, weather_deliveries
 from citywx.plans.inputs import CityData
-from citywx.schemas import CITY, DAILY_WEATHER_SCHEMA, MESSAGE_SCHEMA, REPORT_FIRST_YEAR, REPORT_LAST_YEAR
+from citywx.schemas import CITY, DAILY_WEATHER_SCHEMA, MESSAGE_SCHEMA, RAW_TABLE_SCHEMAS, REPORT_FIRST_YEAR, REPORT_LAST_YEAR
 from citywx.session import new_run_folder
 from citywx.sources import archive, delimited, store
 from citywx.sources.tables import read_table_stream
 from citywx.sources.topic import FILES_PER_TRIGGER, publish_reports, read_report_stream
-from citywx.streaming import report_stream
+from citywx.streaming import form_watch, report_stream
 
 HOT_COMMUNITY = "NORTH POINT GATE"
 YEARS = (REPORT_FIRST_YEAR, REPORT_LAST_YEAR)
@@ -158,6 +158,12 @@ def incident_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         d.stage_incidents(), d.observations(), station_weather.station_positions(d.raw("station_lines")))
 
 
+def incident_last_known_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident with the last city weather known on its day."""
+    d = CityData(spark, data_dir)
+    return enrich.incident_last_known_weather(d.stage_incidents(), d.daily_weather)
+
+
 def stage_delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather written as headerless comma text and read back by position."""
     d = CityData(spark, data_dir)
@@ -443,6 +449,22 @@ def validate_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select("post_id", "accepted", "reject_reason")
 
 
+def double_submissions(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:
+    """Forms that were probably sent twice, from the stream of submitted forms."""
+    root = new_run_folder(spark, "forms")
+    posts = read_table_stream(spark, data_dir, "form_posts", RAW_TABLE_SCHEMAS["form_posts"], FILES_PER_TRIGGER)
+    form_watch.watch_forms(posts, root, f"{root}/checkpoint", gap_seconds)
+    return store.read_view(spark, root, form_watch.VIEW)
+
+
+def suggest_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed community that each unknown name in posts, reports and requests most likely means."""
+    d = CityData(spark, data_dir)
+    names = d.stage("community_names_sent", lambda: suggest.name_counts(
+        posts=d.raw("form_posts"), reports=_decoded(d), requests=d.raw("report_requests").filter("community <> 'empty'")))
+    return suggest.suggest_communities(names, d.communities())
+
+
 def submit_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted forms as comma-joined report messages, published to a text
     topic sink in a run folder, with rejected posts and their reasons stored
@@ -581,6 +603,11 @@ def monthly_community_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_community_counts(CityData(spark, data_dir).incident_categories())
 
 
+def incident_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident counts by community, category and period with every subtotal."""
+    return trends.incident_subtotals(CityData(spark, data_dir).incident_categories())
+
+
 def weather_condition_incident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per day with and without each weather condition."""
     d = CityData(spark, data_dir)
