@@ -129,11 +129,13 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as many times as the mix takes it, with the columns they came with.
 
     Documents without words are neither repeated nor dropped by need; they add nothing to a target.
+    Rows that are equal in doc_id, source and text count as one document of their joint size.
     """
-    rows = staged(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")), "rows")
-    sizes = staged(_sized(rows.select("row_id", "row.doc_id", "row.source", "row.text")), "row_sizes")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "source", "text").alias("row_id"))
+    sized = _sized(keyed.select("row_id", "row.doc_id", "row.source", "row.text"))
+    sizes = staged(sized.groupBy("row_id").agg(*[F.first(c).alias(c) for c in ("doc_id", "text_hash", "source")], F.sum("size").alias("size")), "row_sizes")
     taken = mixed(sizes).where("copies > 0").select("row_id", "copies")
-    return rows.join(taken, "row_id").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    return keyed.join(taken, "row_id").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
