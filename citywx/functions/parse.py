@@ -42,7 +42,8 @@ def to_double(c: Column, allow_spaces: bool = False) -> Column:
 
 def to_truncated_long(c: Column) -> Column:
     """Decimal text read as a number and truncated toward zero ('7.0' gives 7)."""
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,10)").try_cast("long"))
+    whole = F.substring_index(c, ".", 1)
+    return F.when(c.rlike(DECIMAL_TEXT), F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("long")))
 
 
 # The text's wall-clock time read as UTC: the zone is appended to the text,

@@ -71,3 +71,9 @@ def test_year_over_year_skips_gaps_and_unnamed_keys(spark):
            for r in trends.year_over_year(view, ["k"], "n").collect()}
     assert got == {("A", 2010): (0, 4, None), ("A", 2011): (4, 2, 50.0), ("A", 2013): (0, 3, None),
                    (None, 2010): (0, 1, None), (None, 2011): (0, 2, None)}
+
+
+def test_numbers_are_truncated_whatever_their_decimals(spark):
+    cases = {"7.99999999999": 7, "-7.9": -7, "7.": 7, "+.5": 0, "-.5": 0, "0012": 12, "9223372036854775807.9": 2**63 - 1, "9223372036854775808": None, "x": None}
+    found = spark.createDataFrame([(t,) for t in cases], "t string").select("t", parse.to_truncated_long(F.col("t")).alias("n")).collect()
+    assert {r["t"]: r["n"] for r in found} == cases
