@@ -13,11 +13,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citywx.functions.parse import to_wall_clock, utc_date
 from citywx.operators import (
-    answers, approx, deltas, enrich, ingest, master, messages, models, quality, reconcile, reports, station_weather,
-    submissions, suggest, trends, views,
+    answers, approx, deltas, enrich, forecast, ingest, master, messages, models, near_repeats, quality, reconcile,
+    report_accuracy, reports, station_weather, submissions, suggest, trends, views,
 )
-from citywx.plans import absorb, deliveries
+from citywx.plans import absorb, deliveries, guard
 from citywx.plans import ingest as plan_ingest
 from citywx.plans import refresh, weather_deliveries
 from citywx.plans.inputs import CityData
@@ -26,7 +27,7 @@ from citywx.session import new_run_folder
 from citywx.sources import archive, delimited, store
 from citywx.sources.tables import read_table_stream
 from citywx.sources.topic import FILES_PER_TRIGGER, publish_reports, read_report_stream
-from citywx.streaming import form_watch, report_stream
+from citywx.streaming import form_watch, recovery, report_stream
 
 HOT_COMMUNITY = "NORTH POINT GATE"
 YEARS = (REPORT_FIRST_YEAR, REPORT_LAST_YEAR)
@@ -108,6 +109,26 @@ def apply_incident_delivery(spark: SparkSession, data_dir: str, cut: str = "2016
                                     deliveries.delivery_counts(spark, root, second))
 
 
+def guarded_incident_refresh(spark: SparkSession, data_dir: str, limit: float = guard.REJECT_LIMIT) -> DataFrame:
+    """The extract delivered year by year of its last update, holding back deliveries with over ``limit`` percent rejects.
+
+    Returns for each delivery its rows, its rejects, whether it was published,
+    and how many incidents the counts per community and year then hold.
+    """
+    d = CityData(spark, data_dir)
+    root = new_run_folder(spark, "master")
+    fields = ingest.incident_fields(d.raw("incident_records"), ("updated_on",))
+    by_year = d.stage("deliveries", lambda: fields.withColumn(
+        "delivery_year", F.year(utc_date(to_wall_clock(F.col("updated_on"))))).filter("delivery_year IS NOT NULL"))
+    results = []
+    for (year,) in by_year.select("delivery_year").distinct().orderBy("delivery_year").collect():
+        delivery = by_year.filter(F.col("delivery_year") == year).drop("delivery_year")
+        verdict = guard.publish_if_sound(spark, root, delivery, d.communities(), limit)
+        counted = deliveries.delivery_counts(spark, root, verdict.version).agg(F.sum("count")).first()[0] if verdict.version else 0
+        results.append((year, verdict.rows, verdict.rejected, verdict.published, counted or 0))
+    return spark.createDataFrame(results, "delivery_year int, rows bigint, rejected bigint, published boolean, view_total bigint")
+
+
 def apply_weather_delivery(spark: SparkSession, data_dir: str, lines: int = 150) -> DataFrame:
     """Weather files delivered twice, first up to line number ``lines`` and then whole.
 
@@ -350,6 +371,13 @@ def stream_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_stream.read_audit(spark, _stream_reports(spark, data_dir))
 
 
+def recover_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that the stream set aside for a comma in the community name, brought back into the counts."""
+    root = _stream_reports(spark, data_dir)
+    recovery.recover_reports(spark, root, CityData(spark, data_dir).communities())
+    return report_stream.recovered_reports(spark, root).select("partition", "offset", "year", "primary_type", "community")
+
+
 def report_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per hour of message time, decoded and rejected, from the stream."""
     return report_stream.read_increments(spark, _stream_reports(spark, data_dir), "arrivals")
@@ -608,6 +636,27 @@ def incident_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.incident_subtotals(CityData(spark, data_dir).incident_categories())
 
 
+def near_repeat_incidents(spark: SparkSession, data_dir: str, days: int = 14, km: float = 0.4) -> DataFrame:
+    """Incidents that another of the same type precedes close by, within ``days`` and ``km``."""
+    d = CityData(spark, data_dir)
+    current = master.latest_versions(master.versioned_incidents(d.incidents(extra=("updated_on",))))
+    places = d.stage("incident_places", lambda: near_repeats.incident_places(current))
+    return near_repeats.near_repeats(places, days, km).select("id", "date", "primary_type", "previous_id", "days_since", "distance_km")
+
+
+def reported_weather_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the weather that people report agrees with the city's observed weather."""
+    d = CityData(spark, data_dir)
+    return report_accuracy.reported_weather_accuracy(_decoded(d), d.daily_weather)
+
+
+def forecast_community_incidents(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    """Incidents to expect per community and month of ``year``, beside those there were."""
+    d = CityData(spark, data_dir)
+    monthly = d.stage("monthly_counts", lambda: trends.monthly_community_counts(d.incident_categories()))
+    return forecast.forecast_incidents(monthly, year)
+
+
 def weather_condition_incident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per day with and without each weather condition."""
     d = CityData(spark, data_dir)

@@ -72,6 +72,8 @@ TABLE_SCHEMAS = {
     "audit": "received bigint, copies_in_batch bigint, seen_before bigint, new_messages bigint, "
              "accepted bigint, rejected bigint",
 }
+#: Streams of this name hold reports recovered from quarantine, not messages of a topic.
+RECOVERY_PREFIX = "recovery-"
 # Aggregates of a micro-batch have at most one row per message: this many go to a file.
 ROWS_PER_FILE = 1_000_000
 
@@ -252,12 +254,17 @@ def stored_reports(spark: SparkSession, root: str) -> DataFrame:
         "partition", "offset", "timestamp", *messages.REPORT_COLUMNS, "stream", "batch_id")
 
 
+def recovered_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every report that was taken out of quarantine and is counted now."""
+    return stored_reports(spark, root).filter(F.col("stream").startswith(RECOVERY_PREFIX))
+
+
 def read_increments(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The increments of ``table`` summed over micro-batches, one row per key
-    (for 'rejects', the quarantined messages themselves)."""
+    (for 'rejects', the messages that are still in quarantine)."""
     rows = stored_increment_rows(spark, root, table)
     if table == "rejects":
-        return rows
+        return rows.join(recovered_reports(spark, root), ["partition", "offset"], "left_anti")
     keys = INCREMENT_KEYS[table]
     return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in INCREMENT_COUNTS[table]])
 
