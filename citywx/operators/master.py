@@ -64,15 +64,19 @@ def merge_into_master(spark, root: str, updates: DataFrame) -> str:
     return store.publish_view(upsert(current, updates), root, MASTER_VIEW, ["id"], global_order=False)
 
 
-def version_history(versioned: DataFrame) -> DataFrame:
-    """Every distinct version of the ids that have more than one updated_on.
+def distinct_versions(versioned: DataFrame) -> DataFrame:
+    """Every version of every incident id, exact repeats once."""
+    return versioned.select(*MASTER_COLUMNS).distinct()
 
-    Exact repeats count once.  Both sides of the join are reduced by id
-    first (a partial aggregate), so an id with many copies cannot skew it.
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """The distinct ``versions`` of the ids that have more than one updated_on.
+
+    They are read twice, so they should be stored.  The ids are reduced by a
+    partial aggregate first, so an id with many versions cannot skew the join.
     """
-    rows = versioned.select(*MASTER_COLUMNS).distinct()
     reissued = (
-        rows.groupBy("id").agg(F.countDistinct("updated_on").alias("versions"))
+        versions.groupBy("id").agg(F.countDistinct("updated_on").alias("versions"))
         .filter(F.col("versions") > 1)
     )
-    return rows.join(reissued, "id", "inner").select(*MASTER_COLUMNS, F.col("versions").cast("long"))
+    return versions.join(reissued, "id", "inner").select(*MASTER_COLUMNS, F.col("versions").cast("long"))

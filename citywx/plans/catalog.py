@@ -94,7 +94,8 @@ def incident_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct version of incidents re-issued with another updated_on,
     to audit what the master replaced."""
     d = CityData(spark, data_dir)
-    return master.version_history(master.versioned_incidents(d.incidents(extra=("updated_on",))))
+    return master.version_history(d.stage("incident_versions", lambda: master.distinct_versions(
+        master.versioned_incidents(d.incidents(extra=("updated_on",))))))
 
 
 def apply_incident_delivery(spark: SparkSession, data_dir: str, cut: str = "2016-01-01 00:00:00") -> DataFrame:

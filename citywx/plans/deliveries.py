@@ -23,21 +23,24 @@ def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame, communit
     The counts per community and year change only by the delivered ids: what
     these counted before is taken off, what they count now is added.  So a
     correction moves its incident to its new cell, and a delivery that is
-    older or already applied changes nothing.  Returns the new version.
+    older or already applied changes nothing.  A master that was last written
+    without counts, by an upsert alone, is counted whole.  Returns the new version.
     """
     old, new = store.latest_version(spark, root, MASTER_VIEW), store.new_version()
     delivered = store.stage(latest_versions(delivery), f"{root.rstrip('/')}/deliveries", new)
     master = store.read_view_version(spark, root, MASTER_VIEW, old) if old else None
     store.write_version(upsert(master, delivered), root, MASTER_VIEW, new, ["id"], global_order=False)
 
-    def counted(version: str, sign: int) -> DataFrame:
-        rows = store.read_view_version(spark, root, MASTER_VIEW, version).join(delivered.select("id"), "id", "left_semi")
+    def counted(version: str, sign: int = 1, all_ids: bool = False) -> DataFrame:
+        rows = store.read_view_version(spark, root, MASTER_VIEW, version)
+        rows = rows if all_ids else rows.join(delivered.select("id"), "id", "left_semi")
         counts = views.community_year_counts(enrich.incident_categories(rows, communities))
         return counts.withColumn("count", F.col("count") * sign)
 
-    counts = counted(new, 1)
-    if old:
-        counts = counts.unionByName(counted(old, -1)).unionByName(delivery_counts(spark, root, old))
+    if old and store.is_written(spark, root, COUNTS_VIEW, old):
+        counts = counted(new).unionByName(counted(old, -1)).unionByName(delivery_counts(spark, root, old))
+    else:
+        counts = counted(new, all_ids=True)
     counts = counts.groupBy("community", "year").agg(F.sum("count").alias("count")).filter(F.col("count") != 0)
     store.write_version(counts, root, COUNTS_VIEW, new, ["community", "year"])
     store.announce_version(spark, root, MASTER_VIEW, new)

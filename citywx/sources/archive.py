@@ -5,8 +5,8 @@ Encoding is built from Spark SQL expressions, so it runs on the JVM inside
 whole-stage stages: each field is its type byte and 16-bit id followed by
 its big-endian value (strings length-prefixed UTF-8), a null field is left
 out, and a 0 byte ends the record.  Only the SequenceFile boundary needs
-the RDD API.  Decoding walks each record in Python, inside Arrow batches of
-each task.
+the RDD API.  Decoding reads all records of an Arrow batch together, field by
+field.
 
 Field ids and types of the two record layouts are listed in
 INCIDENT_FIELDS and OBSERVATION_FIELDS.
@@ -14,10 +14,11 @@ INCIDENT_FIELDS and OBSERVATION_FIELDS.
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,8 @@ from citywx.schemas import FLAGS
 
 # Thrift binary protocol type codes.
 T_STOP, T_DOUBLE, T_I32, T_I64, T_STRING = 0, 4, 8, 10, 11
+# Bytes of the types with a fixed width.
+_WIDTHS = {T_DOUBLE: 8, T_I32: 4, T_I64: 8}
 
 # Record layouts: (field id, column, Thrift type).  date is stored as year,
 # month and day, which are rebuilt into a date on import.
@@ -94,52 +97,87 @@ def read_sequence_file(spark: SparkSession, path: str, with_keys: bool = False)
     return spark.createDataFrame(rdd.map(lambda kv: (bytes(kv[1]),)), "value binary")
 
 
-def _record_decoder(fields):
-    """A function decoding one record, self-contained so that tasks can run
-    it without importing this package."""
-    wanted = {fid: (name, ttype) for fid, name, ttype in fields}
-    i64, i32, dbl, text, stop = T_I64, T_I32, T_DOUBLE, T_STRING, T_STOP
-    fixed = {i64: (">q", 8), i32: (">i", 4), dbl: (">d", 8)}
-
-    def decode_one(buf: bytes) -> dict:
-        out = {}
-        pos = 0
-        while True:
-            ttype = buf[pos]
-            pos += 1
-            if ttype == stop:
-                return out
-            fid = struct.unpack_from(">h", buf, pos)[0]
-            pos += 2
-            if ttype in fixed:
-                fmt, size = fixed[ttype]
-                value = struct.unpack_from(fmt, buf, pos)[0]
-                pos += size
-            elif ttype == text:
-                size = struct.unpack_from(">i", buf, pos)[0]
-                value = buf[pos + 4:pos + 4 + size].decode("utf-8")
-                pos += 4 + size
-            else:
-                raise ValueError(f"unsupported field type {ttype}")
-            if fid in wanted and wanted[fid][1] == ttype:
-                out[wanted[fid][0]] = value
-
-    return decode_one
+def _gathered(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The big-endian integers of ``width`` bytes at ``starts``, as int64."""
+    raw = np.ascontiguousarray(data[starts[:, None] + np.arange(width)])
+    return raw.view(f">i{width}").ravel().astype(np.int64)
+
+
+def _strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The UTF-8 strings at ``starts``; a size of -1 is null."""
+    lengths = np.maximum(sizes, 0)
+    ends = np.cumsum(lengths)
+    # Each byte's place in the strings laid end to end, moved to its place in the batch.
+    content = data[np.arange(lengths.sum()) + np.repeat(starts - (ends - lengths), lengths)]
+    whole = pa.LargeStringArray.from_buffers(
+        len(sizes), pa.py_buffer(np.concatenate(([0], ends)).astype(np.int64)), pa.py_buffer(content))
+    whole.validate(full=True)
+    return pc.if_else(pa.array(sizes >= 0), whole, None).cast(pa.string())
+
+
+def decode_batch(values: pa.Array, fields) -> list[pa.Array]:
+    """One array per field from a batch of binary records, read field by field.
+
+    All records of the batch advance together: a round reads the next field of each, whatever it is.  A field that
+    a record lacks is null, as are all fields of a null record; fields not asked for are passed over; of a repeated
+    field the last counts.  Records that end early or hold other types are refused.
+    """
+    values = values.cast(pa.large_binary())
+    bounds = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)
+    found = {fid: (ttype, np.zeros(len(values), np.int64), np.full(len(values), -1, np.int64)) for fid, _, ttype in fields}
+    rows = np.flatnonzero(values.is_valid().to_numpy(zero_copy_only=False))
+    at, ends = bounds[:-1][rows], bounds[1:][rows]
+
+    def within(places: np.ndarray) -> None:
+        if (places > ends).any():
+            raise ValueError("a record ends early")
+
+    while len(rows):
+        within(at + 1)
+        types = data[at]
+        more = types != T_STOP
+        rows, at, ends, types = rows[more], at[more], ends[more], types[more]
+        within(at + 3 + np.where(types == T_STRING, 4, 0))
+        if unknown := set(np.unique(types).tolist()) - {*_WIDTHS, T_STRING}:
+            raise ValueError(f"unsupported field types {sorted(unknown)}")
+        ids, starts, sizes = _gathered(data, at + 1, 2), at + 3, np.zeros(len(at), np.int64)
+        for ttype, width in _WIDTHS.items():
+            sizes[types == ttype] = width
+        text = types == T_STRING
+        sizes[text] = _gathered(data, starts[text], 4)
+        starts = starts + 4 * text
+        if (sizes < 0).any():
+            raise ValueError("a string has a negative length")
+        at = starts + sizes
+        within(at)
+        for fid, (ttype, places, lengths) in found.items():
+            own = (ids == fid) & (types == ttype)
+            places[rows[own]], lengths[rows[own]] = starts[own], sizes[own]
+
+    columns = []
+    for ttype, places, lengths in found.values():
+        if ttype == T_STRING:
+            columns.append(_strings(data, places, lengths))
+            continue
+        there = lengths >= 0
+        numbers = np.zeros(len(values), np.int64)
+        numbers[there] = _gathered(data, places[there], _WIDTHS[ttype])
+        numbers = numbers.view(np.float64) if ttype == T_DOUBLE else numbers.astype(f"i{_WIDTHS[ttype]}")
+        columns.append(pa.array(numbers, mask=~there))
+    return columns
 
 
 def decode_records(values: DataFrame, fields) -> DataFrame:
     """Decode binary Thrift structs into typed columns (absent field: null)."""
     schema = T.StructType([T.StructField(name, _SPARK_TYPES[ttype]) for _, name, ttype in fields])
     names = [name for _, name, _ in fields]
-    decode_one = _record_decoder(fields)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [decode_one(bytes(v)) for v in batch["value"]]
-            # Object columns keep 64-bit integers exact and absent fields null.
-            yield pd.DataFrame({n: pd.Series([r.get(n) for r in rows], dtype=object) for n in names})
+            yield pa.RecordBatch.from_arrays(decode_batch(batch.column(0), fields), names)
 
-    return values.mapInPandas(decode, schema)
+    return values.select("value").mapInArrow(decode, schema)
 
 
 def export_incidents(incidents: DataFrame, path: str) -> None:

@@ -49,9 +49,17 @@ def publish_view(df: DataFrame, root: str, name: str, keys: list[str], global_or
 
 def write_version(df: DataFrame, root: str, name: str, version: str, keys: list[str],
                   global_order: bool = True) -> None:
-    """Write a version of a view that readers do not see before it is announced."""
+    """Write a version of a view that readers do not see before it is announced.
+
+    Without a global order every file spans most of the first key's range, so its values go into Bloom
+    filters, by which a lookup skips the row groups that lack the key.
+    """
     ordered = df.orderBy(*keys) if global_order else df.sortWithinPartitions(*keys)
-    ordered.write.mode("errorifexists").parquet(f"{view_path(root, name)}/version={version}")
+    writer = ordered.write.mode("errorifexists")
+    if not global_order:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{keys[0]}", "true").option(
+            f"parquet.bloom.filter.adaptive.enabled#{keys[0]}", "true")
+    writer.parquet(f"{view_path(root, name)}/version={version}")
 
 
 def announce_version(spark: SparkSession, root: str, name: str, version: str, absorbed: str | None = None) -> None:
@@ -86,6 +94,17 @@ def read_view_version(spark: SparkSession, root: str, name: str, version: str) -
     return spark.read.parquet(f"{view_path(root, name)}/version={version}")
 
 
+def is_written(spark: SparkSession, root: str, name: str, version: str) -> bool:
+    """Whether view ``name`` has files of the given version."""
+    try:
+        read_view_version(spark, root, name, version)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def read_view(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest published version of view ``name``."""
     return read_view_version(spark, root, name, latest_version(spark, root, name))

@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import struct
+
+import pyarrow as pa
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from rowcompare import rows_of
 from citywx.schemas import INCIDENT_SCHEMA, OBSERVATION_SCHEMA
@@ -66,3 +72,38 @@ def test_archive_keys_are_constant_and_records_complete(spark, tmp_path):
     # An uncompressed SequenceFile of IntWritable keys and BytesWritable values.
     assert header.startswith(b"SEQ\x06") and b"org.apache.hadoop.io.IntWritable" in header
     assert b"org.apache.hadoop.io.BytesWritable" in header
+
+
+LAYOUT = ((1, "a", archive.T_I64), (2, "s", archive.T_STRING), (3, "d", archive.T_DOUBLE), (4, "n", archive.T_I32))
+_VALUES = {
+    archive.T_I64: st.integers(-2**63, 2**63 - 1), archive.T_I32: st.integers(-2**31, 2**31 - 1),
+    archive.T_DOUBLE: st.floats(allow_nan=False), archive.T_STRING: st.text("aZ é€😀\n", max_size=9),
+}
+# Fields 1 to 6 in any order, of any type, absent or repeated: 5 and 6 are unknown to the layout.
+_FIELD = st.sampled_from(sorted(_VALUES)).flatmap(lambda t: st.tuples(st.integers(1, 6), st.just(t), _VALUES[t]))
+
+
+def _record(fields) -> bytes:
+    out = b""
+    for fid, ttype, value in fields:
+        if ttype == archive.T_STRING:
+            data = struct.pack(">i", len(value.encode())) + value.encode()
+        else:
+            data = struct.pack({archive.T_I64: ">q", archive.T_I32: ">i", archive.T_DOUBLE: ">d"}[ttype], value)
+        out += struct.pack(">bh", ttype, fid) + data
+    return out + b"\0"
+
+
+@given(st.lists(st.none() | st.lists(_FIELD, max_size=8), max_size=12), st.integers(0, 3))
+def test_batches_decode_like_single_records(records, skipped):
+    values = pa.array([None if r is None else _record(r) for r in records], pa.binary()).slice(skipped)
+    got = [column.to_pylist() for column in archive.decode_batch(values, LAYOUT)]
+    for (fid, _, ttype), column in zip(LAYOUT, got, strict=True):
+        expected = [([v for f, t, v in r or () if (f, t) == (fid, ttype)] or [None])[-1] for r in records[skipped:]]
+        assert column == expected
+
+
+@pytest.mark.parametrize("spoiled", [b"", b"\x0a\0\1\0\0", b"\x0b\0\2\0\0\0\x09ab\0", b"\x0b\0\2\xff\xff\xff\xff\0", b"\x0c\0\1\0\0\0\0\0"])
+def test_spoiled_records_are_refused(spoiled):
+    with pytest.raises(ValueError):
+        archive.decode_batch(pa.array([_record([(1, archive.T_I64, 5)]), spoiled], pa.binary()), LAYOUT)

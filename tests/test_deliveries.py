@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime
 
-from citywx.operators.master import MASTER_COLUMNS
+from citywx.operators.master import MASTER_COLUMNS, MASTER_VIEW, merge_into_master
 from citywx.plans.deliveries import apply_delivery, count_changes, delivery_counts
 from citywx.schemas import INCIDENT_SCHEMA
+from citywx.sources import store
+from rowcompare import rows_of
 
 UTC = datetime.timezone.utc
 
@@ -37,3 +39,16 @@ def test_corrections_move_and_repeats_change_nothing(spark, tmp_path):
     assert ("LOOP", 2014, 1, 0, -1) in {tuple(r) for r in changes} and len(changes) == 6
     for again in (second, first, first.limit(0)):
         assert _counts(spark, root, apply_delivery(spark, root, again, names)) == after
+
+
+def test_upserts_and_deliveries_in_any_order_agree(spark, tmp_path):
+    names = spark.createDataFrame([("LOOP", 32), ("UPTOWN", 3)], "community string, code int")
+    parts = [_rows(spark, [(1, 2014, 32, 1), (2, 2014, 3, 1)]), _rows(spark, [(1, 2015, 3, 9)]), _rows(spark, [(3, 2015, 3, 2)])]
+    masters = []
+    for n, upserts in enumerate(((0,), (1,), (0, 1))):
+        root = str(tmp_path / str(n))
+        for i, part in enumerate(parts):
+            version = merge_into_master(spark, root, part) if i in upserts else apply_delivery(spark, root, part, names)
+        assert _counts(spark, root, version) == {("UPTOWN", 2014): 1, ("UPTOWN", 2015): 2}
+        masters.append(rows_of(store.read_view(spark, root, MASTER_VIEW)))
+    assert masters[0] == masters[1] == masters[2] and len(masters[0]) == 3
