@@ -2,8 +2,8 @@
 
 Candidates are strings with a known prefix, the whole values of credential-like assignments, and long
 unbroken strings with digits.  Most look-alikes (checksums, identifiers, paths, placeholders) fit these patterns too.  A random forest
-trained on labelled findings removes them by the candidate's length, its character transitions, how
-much of it dictionary words cover, whether it stands in a path, and its neighbouring words.
+trained on labelled findings removes them by the candidate's length, its character transitions (changes
+between kinds of characters, and how unusual the letter pairs are in words), how much of it dictionary words cover, whether it stands in a path, and its neighbouring words.
 """
 
 from __future__ import annotations
@@ -55,8 +55,12 @@ _WORDS = re.compile("|".join(sorted((w for w in DICTIONARY if len(w) > 2), key=l
 _PREFIXES = re.compile(r"AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abp]-|sk_live_|rk_live_|sk-|AIza|eyJ|SG\.")
 _PREFIXED = re.compile(rf"(?:{_PREFIXES.pattern})[A-Za-z0-9+/_~=.-]++")
 
+#: Beginnings and ends of the syllables that made-up words are spelled from.
+ONSETS = ("b", "br", "c", "ch", "d", "f", "fl", "g", "gr", "h", "j", "l", "m", "n", "p", "pl", "r", "s", "sh", "st", "t", "tr", "v", "w", "")
+CODAS = ("", "", "", "l", "n", "r", "s", "t", "m", "nd", "ng", "ck", "st")
+
 FEATURES = ("length", "transitions", "entropy", "digits", "hexadecimal", "upper", "dictionary", "path", "credential_near",
-            "harmless_near", "assigned", "known_prefix", "quoted", "credential_assigned", "symbols")
+            "harmless_near", "assigned", "known_prefix", "quoted", "credential_assigned", "symbols", "letter_pairs")
 #: Texts around a candidate are looked at this far to either side.
 AROUND = 60
 _KEY_TYPE = "struct<id:long,text_hash:long>"
@@ -64,6 +68,24 @@ _KEY_TYPE = "struct<id:long,text_hash:long>"
 MOST_LABELLED = 2000
 
 
+def _pair_bits() -> dict[str, float]:
+    """How unusual each pair of letters is in dictionary words, in bits."""
+    pairs = Counter(a + b for word in DICTIONARY for a, b in zip(word, word[1:], strict=False))
+    firsts = Counter(pair[0] for pair in pairs.elements())
+    letters = string.ascii_lowercase
+    return {a + b: -math.log2((pairs[a + b] + 0.2) / (firsts[a] + 0.2 * len(letters))) for a in letters for b in letters}
+
+
+_PAIR_BITS = _pair_bits()
+
+
+def _letter_pairs(candidate: str) -> float:
+    """The mean bits of the candidate's letter pairs; without any, those of letters drawn at random."""
+    lower = candidate.lower()
+    bits = [_PAIR_BITS[a + b] for a, b in zip(lower, lower[1:], strict=False) if a + b in _PAIR_BITS]
+    return sum(bits) / len(bits) if bits else math.log2(len(string.ascii_lowercase))
+
+
 def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
@@ -91,6 +113,7 @@ def describe(before: str, candidate: str, after: str) -> list[float]:
         float(before[-1:] in "\"'" and before != "" and after[:1] == before[-1:]),
         float(_CREDENTIAL_NAMED.search(before) is not None),
         sum(v for c, v in counts.items() if not c.isalnum() and c not in "_-./ ") / n,
+        _letter_pairs(candidate),
     ]
 
 
@@ -180,10 +203,14 @@ def labelled_findings(n: int = 600, seed: int = 7) -> list[tuple[str, str, str,
     Label 1 are secrets: random strings in credential formats or behind credential names, also short
     ones, ones with symbols, and passphrases.  Label 0 are look-alikes: checksums, identifiers, paths,
     file names, long words with digits, placeholders, and the words and code that follow such names.
+    Most words in them are spelled from syllables, so that the forest does not rely on the dictionary.
     """
     rng = random.Random(seed)
     pick = lambda letters, a, b: "".join(rng.choices(letters, k=rng.randint(a, b)))
-    word, letters = lambda: rng.choice(DICTIONARY), string.ascii_letters + string.digits
+    letters = string.ascii_letters + string.digits
+    syllable = lambda: rng.choice(ONSETS) + rng.choice("aeiou") + rng.choice(CODAS)
+    spelled = lambda: "".join(syllable() for _ in range(rng.randint(2, 3)))
+    word = lambda: rng.choice(DICTIONARY) if rng.random() < 0.4 else spelled()
     prose = lambda: " ".join(pick(string.ascii_lowercase, 2, 9) for _ in range(rng.randint(0, 6)))
     hexes, lower = "0123456789abcdef", string.ascii_lowercase
     out = []
@@ -200,7 +227,7 @@ def labelled_findings(n: int = 600, seed: int = 7) -> list[tuple[str, str, str,
                              lambda: pick(lower, 4, 8) + str(rng.randint(1, 9999)) + rng.choice(("", "!", "&", "#"))))()
         out.append((f"{prose()} {name}{sign}{quote}", chosen, f"{quote} {prose()}", 1))
         mark, joint = rng.choice("\"'"), rng.choice("-_.")
-        out.append((f"{prose()} {name}{sign}{mark}", joint.join(pick(lower, 4, 9) for _ in range(rng.randint(2, 5))), f"{mark} {prose()}", 1))
+        out.append((f"{prose()} {name}{sign}{mark}", joint.join(rng.choice((spelled, lambda: pick(lower, 4, 9)))() for _ in range(rng.randint(2, 5))), f"{mark} {prose()}", 1))
         name = rng.choice(("sha256", "md5", "commit", "checksum", "etag", "build id", "uuid", "revision"))
         out.append((f"{prose()} {name}{rng.choice((' ', sign))}{quote}", pick(hexes, 16, 64), f"{quote} {prose()}", 0))
         path = "/".join([word(), word() + str(rng.randint(0, 99)), word()]) + rng.choice((".html", ".png", "", ".json"))
