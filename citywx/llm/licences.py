@@ -3,8 +3,9 @@
 Every pair of consecutive words of every document is joined by its hash to the places where known
 phrases and notices have that pair.  A hit votes for its diagonal, the document's position less the
 template's.  A copy of a template puts all its votes on one diagonal; one with words added or left out
-spreads them over neighbouring diagonals, which are merged.  What gathers enough of a template's votes
-on a stretch of about its length is a span of that licence.
+spreads them over neighbouring diagonals, which are merged.  A merged span is verified by how many of the
+template's word pairs it has, each counted once however often it recurs; enough of them on a stretch of about
+the template's length are a notice of that licence.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ PHRASES = (
     ("gpl", "general public license"),
     ("reserved", "all rights reserved"),
 )
-#: Notices that also count if a few words differ: label and words.
+#: Notices that also count if a few words differ: label and words, 65 at most, as a span's pairs are bits of one long.
 NOTICES = (
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("apache-2.0", "you may obtain a copy of the license at http www apache org licenses license 2 0"),
@@ -76,7 +77,7 @@ def diagonals(docs: DataFrame) -> DataFrame:
     hits = pairs.select("row_id", "doc_id", "at", _pair_hash(F.col("two")["first"], F.col("two")["second"]).alias("pair")).join(
         F.broadcast(template_pairs(docs.sparkSession)), "pair")  # a few hundred rows, whatever the corpus
     return hits.groupBy("row_id", "doc_id", "template", "label", "votes", "exact", (F.col("at") - F.col("offset")).alias("diagonal")).agg(
-        F.count("*").alias("hits"), F.min("at").alias("low"), F.max("at").alias("high"))
+        F.bit_or(F.expr("shiftleft(1L, offset)")).alias("places"), F.min("at").alias("low"), F.max("at").alias("high"))
 
 
 def spans(votes: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def spans(votes: DataFrame) -> DataFrame:
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     return (votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(upto))
             .groupBy("row_id", "doc_id", "template", "label", "votes", "exact", "span")
-            .agg(F.sum("hits").alias("hits"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("diagonal").alias("start")))
+            .agg(F.bit_count(F.bit_or("places")).alias("hits"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("diagonal").alias("start")))
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
