@@ -6,9 +6,10 @@ are candidates on which labelers vote for, against or not at all: regular expres
 form, gazetteers at known endings, prefixes and calling codes, and context labelers at the words
 around.  Nobody labels spans by hand.  Expectation-maximisation over all candidates of the corpus
 estimates how reliable each labeler is and how likely each span is personal data; on these
-likelihoods a logistic span classifier is trained, and it decides.
+likelihoods a logistic span classifier is trained, and it decides.  Besides the votes it sees the shape
+of the span, so it also judges spans on which the labelers are silent.
 
-Votes take few values, so the corpus enters the training as exact counts of vote patterns.
+Votes and shapes take few values, so the corpus enters the training as exact counts of their patterns.
 """
 
 from __future__ import annotations
@@ -52,6 +53,9 @@ SPEAKS_FOR = {
 SPEAKS_AGAINST = ("version", "isbn", "id", "no", "number", "page", "order", "total", "code", "ref", "serial", "item", "section")
 #: For, against, or no opinion.
 LABELERS = ("form", "gazetteer", "words_before", "words_against", "standing")
+#: What the classifier sees of a span itself, and how many values each takes: its runs of letters and digits, what
+#: separates them, and the characters before and after it.
+SHAPES = {"runs": 9, "separator": 5, "before": 3, "after": 3}
 
 
 def luhn(digits: str) -> bool:
@@ -91,7 +95,7 @@ def base_spans(text: str) -> Iterator[tuple[int, int, int]]:
 def loose_spans(text: str) -> Iterator[tuple[int, int, int]]:
     """(kind, start, end) of looser notations, which the classifier has to confirm."""
     lower = text.lower() if "at" in text or "AT" in text else ""
-    if "[at]" in lower or "(at)" in lower or (" at " in lower and " dot " in lower):
+    if "[at]" in lower or "(at)" in lower or " at " in lower:
         yield from ((0, *m.span()) for m in _SPELLED_EMAIL.finditer(text))
     if text.count(":") >= 7:
         yield from ((1, *m.span()) for m in _IP6.finditer(text))
@@ -123,15 +127,29 @@ def votes(text: str, kind: int, start: int, end: int) -> tuple[int, ...]:
             -1 if re.search(r"[\w/=$€#%]", around) else 0)
 
 
+def shape(text: str, start: int, end: int) -> tuple[int, ...]:
+    """The values of SHAPES for a span."""
+    between = set("".join(re.split(r"[^\W_]+", text[start:end])))
+    separator = 0 if not between else 1 + " -.".index(*between) if len(between) == 1 and between <= set(" -.") else 4
+    beside = lambda c, marks: 0 if not c or c.isspace() else 1 if c in marks else 2
+    return (min(len(re.findall(r"[^\W_]+", text[start:end])), SHAPES["runs"] - 1), separator,
+            beside(text[max(0, start - 1) : start], ":([<\"'"), beside(text[end : end + 1], ".,;:!?)]>\"'"))
+
+
+def pattern(text: str, kind: int, start: int, end: int) -> str:
+    """A span's kind, votes and shape as text."""
+    return ":".join((str(kind), *(",".join(map(str, values)) for values in (votes(text, kind, start, end), shape(text, start, end)))))
+
+
 def found_spans(docs: DataFrame) -> DataFrame:
     """doc_id, the checksum of the base spans, and all candidate spans of each row.
 
     A span has its kind's number, start and end (code points, end exclusive), whether it is a base
-    span, and its vote pattern.  Loose spans that touch a base span are left out.
+    span, and its pattern of votes and shape.  Loose spans that touch a base span are left out.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_()), ("votes", pa.string())])
+        span = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_()), ("pattern", pa.string())])
         for batch in batches:
             sums, found = [], []
             for value in batch.column(1):
@@ -145,13 +163,13 @@ def found_spans(docs: DataFrame) -> DataFrame:
                     i = np.searchsorted(starts, b)  # the base spans that start before this one ends
                     if not i or reach[i - 1] <= a:
                         loose.append((k, a, b))
-                found.append([{"kind": k, "start": a, "end": b, "base": own, "votes": f"{k}:" + ",".join(map(str, votes(text, k, a, b)))}
+                found.append([{"kind": k, "start": a, "end": b, "base": own, "pattern": pattern(text, k, a, b)}
                               for own, spans in ((True, base), (False, loose)) for k, a, b in spans])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.string()), pa.array(found, pa.list_(span))],
                                              ["doc_id", "base_sha256", "found"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, "doc_id long, base_sha256 string, found array<struct<kind:int,start:long,end:long,base:boolean,votes:string>>")
+        find, "doc_id long, base_sha256 string, found array<struct<kind:int,start:long,end:long,base:boolean,pattern:string>>")
 
 
 def estimated_truth(kinds: np.ndarray, said: np.ndarray, counts: np.ndarray, rounds: int = 60) -> np.ndarray:
@@ -179,15 +197,20 @@ def estimated_truth(kinds: np.ndarray, said: np.ndarray, counts: np.ndarray, rou
 
 
 def span_classifier(patterns: list[tuple[str, int]]) -> set[str]:
-    """The vote patterns that the trained classifier takes for personal data."""
+    """The patterns that the trained classifier takes for personal data."""
     if not patterns:
         return set()
     parts = [p.split(":") for p, _ in patterns]
-    kinds, said = np.array([int(k) for k, _ in parts]), np.array([[int(v) for v in votes.split(",")] for _, votes in parts])
+    kinds = np.array([int(k) for k, _, _ in parts])
+    said, seen = (np.array([[int(v) for v in part[i].split(",")] for part in parts]) for i in (1, 2))
     counts = np.array([float(n) for _, n in patterns])
     truth = estimated_truth(kinds, said, counts)
-    x = np.hstack([np.eye(len(KINDS))[kinds], said == 1, said == -1]).astype(float)
-    weights, scale = np.zeros(x.shape[1]), counts / counts.sum()
+    # The same shape means other things in other kinds.
+    shapes = [np.eye(len(KINDS) * n)[kinds * n + seen[:, i]] for i, n in enumerate(SHAPES.values())]
+    x = np.hstack([np.eye(len(KINDS))[kinds], said == 1, said == -1, *shapes]).astype(float)
+    # Spans of which no labeler said anything teach nothing; they are judged by what the others taught.
+    taught = counts * (said != 0).any(axis=1)
+    weights, scale = np.zeros(x.shape[1]), taught / max(taught.sum(), 1)
     for _ in range(30):  # Newton's method for ridge-penalised logistic regression
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (scale * (p - truth)) + 1e-4 * weights
@@ -203,10 +226,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     empty text has none.  Repeated rows are judged alike.
     """
     found = staged(found_spans(docs), "spans")
-    counts = found.select(F.explode("found.votes").alias("votes")).groupBy("votes").count()
-    # At most 3 ** len(LABELERS) patterns a kind, however large the corpus is.
-    taken = span_classifier([tuple(row) for row in counts.orderBy("votes").collect()])
-    chosen = F.sort_array(F.filter("found", lambda s: s["base"] | s["votes"].isin(sorted(taken))))
+    counts = found.select(F.explode("found.pattern").alias("pattern")).groupBy("pattern").count()
+    # Votes and shapes allow a fixed number of patterns, and few of them occur, however large the corpus is.
+    taken = span_classifier([tuple(row) for row in counts.orderBy("pattern").collect()])
+    chosen = F.sort_array(F.filter("found", lambda s: s["base"] | s["pattern"].isin(sorted(taken))))
     names = F.array(*map(F.lit, KINDS))
     listed = F.transform(chosen, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"]))
     of_kind = [F.size(F.filter("found", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{name}")
