@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citywx.llm.corpus import documents, staged
@@ -232,8 +232,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
     chosen = F.sort_array(F.filter("found", lambda s: s["base"] | s["pattern"].isin(sorted(taken))))
     names = F.array(*map(F.lit, KINDS))
     listed = F.transform(chosen, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"]))
-    of_kind = [F.size(F.filter("found", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{name}")
-               for k, name in enumerate(KINDS)]
+
+    def count_of(kind: int) -> Column:
+        return F.size(F.filter("found", lambda s: s["base"] & (s["kind"] == kind))).cast("long")
+
+    of_kind = [count_of(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *of_kind, "base_sha256", F.array_join(listed, ",").alias("spans"))
 
 
