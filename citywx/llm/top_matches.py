@@ -21,8 +21,9 @@ from citywx.sources.tables import read_table
 TOP = 5
 SCALE = 256
 QUERY_EVERY = 50
-#: Rows and queries that a block holds, on average.
-ROWS, QUERIES = 2048, 1024
+#: Rows and queries that a block holds, on average.  Every block meets every query, so large tables have larger
+#: blocks, up to MOST_ROWS, once there are BLOCKS of them to share out.
+ROWS, MOST_ROWS, BLOCKS, QUERIES = 2048, 8192, 64, 1024
 
 
 class SortedLists:
@@ -80,7 +81,7 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
 def _packed(rows: DataFrame, blocks: int, name: str) -> DataFrame:
     """Rows dealt into ``blocks`` by id; vectors of different lengths never meet."""
     return rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(name), F.size("v").alias("width")).agg(
-        F.collect_list("vec_id").alias(f"{name}_ids"), F.flatten(F.collect_list("v")).alias(f"{name}_values"))
+        F.collect_list("vec_id").alias("ids"), F.flatten(F.collect_list("v")).alias("values"))
 
 
 def _matrix(values: pa.ListScalar, width: int) -> np.ndarray:
@@ -97,26 +98,27 @@ def best_matches(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> Data
     to the smaller id.  Queries that are repeated rows are searched once.
     """
     n, n_queries = vectors.count(), queries.count()
-    blocks, query_blocks = max(1, -(-n // ROWS)), max(1, -(-n_queries // QUERIES))
-    stored = _packed(vectors, blocks, "block")
-    asked = _packed(queries.distinct(), query_blocks, "asked").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("block", F.col("block").cast("long"))
+    blocks, query_blocks = max(1, -(-n // min(MOST_ROWS, max(ROWS, n // BLOCKS)))), max(1, -(-n_queries // QUERIES))
+    stored = _packed(vectors, blocks, "block").withColumn("asked", F.lit(-1).cast("long"))
+    asked = _packed(queries.distinct(), query_blocks, "asked").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, lists = None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                block, width = batch["block"][i].as_py(), batch["width"][i].as_py()
-                if last != (block, width):
-                    last, lists = (block, width), SortedLists(batch["block_ids"][i].values.to_numpy(), _matrix(batch["block_values"][i], width))
-                ids, rows = batch["asked_ids"][i].values.to_numpy(), _matrix(batch["asked_values"][i], width)
-                found = [(np.full(len(best), ids[q]), np.full(len(best), q + 1_000_000 * batch["asked"][i].as_py()), best, scores.astype(np.int64))
-                         for q, best, scores in lists.search(ids, rows, top)]
-                if found:
+                block, width, number = (batch[c][i].as_py() for c in ("block", "width", "asked"))
+                ids, rows = batch["ids"][i].values.to_numpy(), _matrix(batch["values"][i], width)
+                if number < 0:
+                    last, lists = (block, width), SortedLists(ids, rows)
+                elif last == (block, width):  # otherwise the block has no vectors of this length
+                    found = [(np.full(len(best), ids[q]), np.full(len(best), q + 1_000_000 * number), best, scores.astype(np.int64))
+                             for q, best, scores in lists.search(ids, rows, top)]
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
                                                      ["query_id", "query", "vec_id", "score"])
 
-    found = stored.join(asked, ["block", "width"]).mapInArrow(search, "query_id long, query long, vec_id long, score long")
+    # Queries follow the block that they search.  A join could send them all, once for each block, through the driver.
+    together = stored.unionByName(asked).repartition("block", "width").sortWithinPartitions("block", "width", "asked")
+    found = together.mapInArrow(search, "query_id long, query long, vec_id long, score long")
     order = Window.partitionBy("query_id", "query").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 
