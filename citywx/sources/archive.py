@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -173,11 +174,13 @@ def decode_records(values: DataFrame, fields) -> DataFrame:
     schema = T.StructType([T.StructField(name, _SPARK_TYPES[ttype]) for _, name, ttype in fields])
     names = [name for _, name, _ in fields]
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(decode_batch(batch.column(0), fields), names)
+    def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            columns = decode_batch(pa.array(frame["value"], pa.binary()), fields)
+            # Arrow types keep whole numbers whole beside nulls.
+            yield pa.Table.from_arrays(columns, names).to_pandas(types_mapper=pd.ArrowDtype)
 
-    return values.select("value").mapInArrow(decode, schema)
+    return values.select("value").mapInPandas(decode, schema)
 
 
 def export_incidents(incidents: DataFrame, path: str) -> None:
