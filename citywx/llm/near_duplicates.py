@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citywx.llm.components import connected_components
-from citywx.llm.corpus import WordHashes, documents, run_hashes, staged
+from citywx.llm.corpus import KeyFilter, WordHashes, documents, run_hashes, staged
 
 COORDINATES = 64
 MATCHES = 35
@@ -159,9 +159,12 @@ def common_shingles(texts: DataFrame, size: int) -> DataFrame:
 def links_between(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) that join all classes which any chain of similar pairs joins."""
     posts = staged(rare_postings(classes), "postings")
-    partners = posts.select("node").distinct()
-    texts = staged(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary"))
-                   .join(partners, "node", "left_semi"), "texts")
+    partners = staged(posts.select("node").distinct(), "partners")
+    likely = KeyFilter(partners)
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary"))
+    # Not a semi-join: Spark would move that below the filter and deal out all texts.
+    texts = staged(likely.marked(texts, "node").where("listed").drop("listed").join(partners, "node"), "texts")
+    classes = likely.marked(classes, "node").where("listed").drop("listed")
 
     heads = posts.groupBy("item").agg(F.max(F.struct("central", "node", "n")).alias("head"), F.count("*").alias("members")).where("members > 1")
     to_head = staged(posts.join(heads, "item").where(F.col("node") != F.col("head.node"))
@@ -264,9 +267,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = _with_nodes(docs)
     groups = near_duplicate_groups(rows.select(F.col("node").alias("doc_id"), F.col("own.text").alias("text")))
     dropped = staged(groups.where(~F.col("kept")).select(F.col("doc_id").alias("node")).distinct(), "dropped")
-    kept = rows.join(dropped, "node", "left_anti")
+    rows = KeyFilter(dropped).marked(rows, "node")
+    # Most rows stay where they are.  Not an anti-join: Spark would move that below the filter and deal out all texts.
+    kept = (rows.where("listed or repeated").join(dropped.withColumn("gone", F.lit(True)), "node", "left")
+            .where("gone is null").drop("gone"))
     once = kept.where("repeated").dropDuplicates(["node"])
-    return kept.where("not repeated").unionByName(once).select("own.*")
+    return (rows.where("not (listed or repeated)").unionByName(kept.where("not repeated"))
+            .unionByName(once).select("own.*"))
 
 
 def _with_nodes(docs: DataFrame) -> DataFrame:

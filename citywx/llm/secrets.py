@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citywx.llm.corpus import documents, row_key, staged
+from citywx.llm.corpus import KeyFilter, documents, row_key, staged
 
 #: Characters that can belong to one unbroken secret, and the shortest worth looking at without other signs.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_~=.-]{12,}+")
@@ -278,7 +278,7 @@ def without_secrets(docs: DataFrame, model: RandomForestClassificationModel | No
     """
     model = model or trained_forest(docs.sparkSession, labelled_findings())
     found = staged(_judged(docs, model), "secrets")
-    spots = found.groupBy(F.col("key").alias("secret_key")).agg(F.collect_set("secret_sha256").alias("secret_hashes"))
+    spots = staged(found.groupBy(F.col("key").alias("secret_key")).agg(F.collect_set("secret_sha256").alias("secret_hashes")), "spots")
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,7 +296,13 @@ def without_secrets(docs: DataFrame, model: RandomForestClassificationModel | No
                 columns["n_chars"] = pa.array([len(t) if t is not None else None for t in texts], batch["n_chars"].type)
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.join(spots, _key() == F.col("secret_key"), "left").select(*docs.columns, "secret_hashes").mapInArrow(masked, docs.schema)
+    rows = KeyFilter(spots.select("secret_key")).marked(docs.select(F.struct("*").alias("row"), _key().alias("row_key")), "row_key")
+    # Texts without secrets stay where they are.
+    plain = rows.where("not listed").select("row.*")
+    if "n_chars" in docs.columns:
+        plain = plain.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    looked_up = rows.where("listed").join(spots, F.col("row_key") == F.col("secret_key"), "left")
+    return plain.unionByName(looked_up.select("row.*", "secret_hashes").mapInArrow(masked, docs.schema))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
